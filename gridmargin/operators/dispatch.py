@@ -101,22 +101,35 @@ def _keyed(df: DataFrame, cfg: ModelConfig) -> DataFrame:
              .withColumn("mw_dec", mw(F.col("capacity_mw"), cfg))
 
 
+def _head_condition():
+    """Plants that can sort before or among the zero-cost must-run blocks."""
+    return F.col("cost_key") <= 0
+
+
 def plant_ladder(priced: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
     """Plants ranked once per (scenario, area, date) with exact running MW.
 
-    ``segment`` is 'head' for plants that can sort before or among the zero-cost
-    must-run blocks (rounded cost at or below 0) and 'tail' for the rest.
+    ``segment`` is 'head' for plants whose rounded cost is at or below 0 (they
+    can sort before or among the must-run blocks) and 'tail' for the rest.
+    Day totals (all plant MW, unpriced MW, plant count) are computed in the
+    same window pass over an unbounded frame.
     """
-    w = Window.partitionBy("scenario", "area", "date").orderBy(*merit_order(cfg))
+    part = Window.partitionBy("scenario", "area", "date")
+    w = part.orderBy(*merit_order(cfg))
     run = w.rowsBetween(UNBOUNDED, Window.currentRow)
+    whole = part.rowsBetween(UNBOUNDED, Window.unboundedFollowing)
     keyed = _keyed(priced.select("scenario", "area", "date", *_PLANT_COLUMNS), cfg)
+    unpriced = F.when(F.col("marginal_cost").isNull(), F.col("mw_dec"))
     # peak_mw is the running maximum over tail plants only, so the as-of
     # lookup stays exact even if some block of MW were negative.
     return (keyed
-            .withColumn("segment", F.when(F.col("cost_key") <= 0, "head").otherwise("tail"))
+            .withColumn("segment", F.when(_head_condition(), "head").otherwise("tail"))
             .withColumn("plant_rank", F.row_number().over(w))
             .withColumn("cum_mw", F.sum("mw_dec").over(run).cast(cfg.sum_type))
-            .withColumn("peak_mw", F.max(F.when(F.col("segment") == "tail", F.col("cum_mw"))).over(run)))
+            .withColumn("peak_mw", F.max(F.when(F.col("segment") == "tail", F.col("cum_mw"))).over(run))
+            .withColumn("day_plant_mw", F.sum("mw_dec").over(whole).cast(cfg.sum_type))
+            .withColumn("day_unpriced_mw", F.sum(unpriced).over(whole).cast(cfg.sum_type))
+            .withColumn("day_plants", F.count("*").over(whole)))
 
 
 def _block_rows(blocks: DataFrame, scenarios: DataFrame, cfg: ModelConfig) -> DataFrame:
@@ -129,15 +142,18 @@ def _block_rows(blocks: DataFrame, scenarios: DataFrame, cfg: ModelConfig) -> Da
                     "fuel", "marginal_cost", "capacity_mw", *cols))
 
 
-def stack_head(ladder: DataFrame, blocks: DataFrame, scenarios: DataFrame,
+def stack_head(priced: DataFrame, blocks: DataFrame, scenarios: DataFrame,
                cfg: ModelConfig = DEFAULT) -> DataFrame:
     """Ranked per-hour head: must-run blocks and plants costing at most 0.
 
     These are exactly the elements that precede every tail plant, so their
-    per-hour rank and running sum are their final stack values.
+    per-hour rank and running sum are their final stack values.  Only the
+    few non-positive-cost plants are expanded to hours.
     """
-    hours = ladder.sparkSession.range(1, 25).select(F.col("id").cast("int").alias("hour"))
-    head_plants = (ladder.where(F.col("segment") == "head")
+    hours = priced.sparkSession.range(1, 25).select(F.col("id").cast("int").alias("hour"))
+    head_plants = (_keyed(priced.select("scenario", "area", "date", *_PLANT_COLUMNS), cfg)
+                   .where(_head_condition())
+                   .select("scenario", "area", "date", *_PLANT_COLUMNS)
                    .crossJoin(F.broadcast(hours))
                    .select("scenario", "area", "date", "hour", F.lit(False).alias("is_must_run"),
                            *_PLANT_COLUMNS))
@@ -159,12 +175,12 @@ def merit_order_stack(priced: DataFrame, blocks: DataFrame, scenarios: DataFrame
         hours = hours.select("date", "hour").distinct()
         blocks = blocks.join(hours, ["date", "hour"], "left_semi")
         priced = priced.join(hours.select("date").distinct(), "date", "left_semi")
-    ladder = plant_ladder(priced, cfg)
-    head = stack_head(ladder, blocks, scenarios, cfg)
+    head = stack_head(priced, blocks, scenarios, cfg)
     head_out = head.select(*[c for c in STACK_COLUMNS if c != "running_mw"],
                            F.col("running_dec").cast("double").alias("running_mw"))
     # Tail plants: shift the daily rank and running MW by the hour's blocks.
-    spine = hour_spine(ladder.select("area"), cfg.year)
+    ladder = plant_ladder(priced, cfg)
+    spine = hour_spine(priced.select("area"), cfg.year)
     if hours is not None:
         spine = spine.join(hours, ["date", "hour"], "left_semi")
     hourly = (spine.join(block_hours(blocks, cfg), ["area", "date", "hour"], "left")
@@ -215,8 +231,13 @@ def hourly_marginal_generators(priced: DataFrame, blocks: DataFrame, load: DataF
     ``hours`` optionally restricts the output to listed (date, hour) rows and
     ``days`` to listed (area, date) rows; both restrictions are applied to
     every input before any ranking.
+
+    Two sorts per (scenario, area, date) do all the work: the daily ladder,
+    and the as-of window over the ladder with the day's 24 load probes, which
+    also hands each probe the day's plant totals.
     """
     dec = cfg.mw_type
+    zero = F.lit(0).cast(cfg.sum_type)
     spine = hour_spine(load, cfg.year).crossJoin(F.broadcast(scenarios))
     load_areas = load.select("area").distinct()
     if hours is not None:
@@ -233,60 +254,61 @@ def hourly_marginal_generators(priced: DataFrame, blocks: DataFrame, load: DataF
     priced = priced.join(load_areas, "area", "left_semi")
     blocks = blocks.join(load_areas, "area", "left_semi")
 
-    ladder = plant_ladder(priced, cfg)
-    day = (ladder.groupBy("scenario", "area", "date")
-           .agg(F.sum("mw_dec").cast(cfg.sum_type).alias("plant_mw"),
-                F.sum(F.when(F.col("marginal_cost").isNull(), F.col("mw_dec"))).alias("unpriced_dec"),
-                F.count("*").alias("n_plants")))
     ld = load.select("area", "date", "hour", "load_mw")
     frame = (spine.join(ld, ["area", "date", "hour"], "left")
              .join(block_hours(blocks, cfg), ["area", "date", "hour"], "left")
-             .join(day, ["scenario", "area", "date"], "left"))
-    total = (F.coalesce("plant_mw", F.lit(0).cast(cfg.sum_type))
-             + F.coalesce("block_mw", F.lit(0).cast(cfg.sum_type)))
-    has_stack = (F.coalesce("n_plants", F.lit(0)) + F.coalesce("n_blocks", F.lit(0))) > 0
-    load_dec = F.col("load_mw").cast(dec)
+             .withColumn("block_mw", F.coalesce("block_mw", zero))
+             .withColumn("n_blocks", F.coalesce("n_blocks", F.lit(0)))
+             .withColumn("load_dec", F.col("load_mw").cast(dec)))
+
+    # One union window: tail plants (as-of candidates) plus one probe per hour.
+    ladder = plant_ladder(priced, cfg).withColumn("is_must_run", F.lit(False))
+    none = {"hour": "int", "load_mw": "double", "load_dec": dec, "block_mw": cfg.sum_type,
+            "n_blocks": "int"}
+    plants = ladder.select(
+        "scenario", "area", "date",
+        *[F.lit(None).cast(t).alias(c) for c, t in none.items()],
+        F.col("peak_mw").cast(cfg.sum_type).alias("value"), F.lit(1).alias("kind"), "plant_rank",
+        F.when(F.col("segment") == "tail", _marginal_fields("m")).alias("cand"),
+        "day_plant_mw", "day_unpriced_mw", "day_plants")
+    probes = frame.select(
+        "scenario", "area", "date", *none.keys(),
+        (F.col("load_dec") - F.col("block_mw")).cast(cfg.sum_type).alias("value"),
+        F.lit(0).alias("kind"), F.lit(None).cast("int").alias("plant_rank"),
+        F.lit(None).cast(plants.schema["cand"].dataType).alias("cand"),
+        F.lit(None).cast(cfg.sum_type).alias("day_plant_mw"),
+        F.lit(None).cast(cfg.sum_type).alias("day_unpriced_mw"),
+        F.lit(None).cast("bigint").alias("day_plants"))
+    part = Window.partitionBy("scenario", "area", "date")
+    w = (part.orderBy(F.col("value").desc_nulls_last(), F.col("kind").desc(),
+                      F.col("plant_rank").desc_nulls_last())
+         .rowsBetween(UNBOUNDED, Window.currentRow))
+    whole = part.rowsBetween(UNBOUNDED, Window.unboundedFollowing)
+    probed = (plants.unionByName(probes)
+              .withColumn("tail_m", F.last("cand", ignorenulls=True).over(w))
+              .withColumn("plant_mw", F.max("day_plant_mw").over(whole))
+              .withColumn("unpriced_dec", F.max("day_unpriced_mw").over(whole))
+              .withColumn("n_plants", F.max("day_plants").over(whole))
+              .where(F.col("kind") == 0))
+
+    total = F.coalesce("plant_mw", zero) + F.col("block_mw")
+    has_stack = (F.coalesce("n_plants", F.lit(0)) + F.col("n_blocks")) > 0
     status = (F.when(F.col("load_mw").isNull(), "no_load")
               .when(F.col("load_mw") <= 0, "non_positive_load")
-              .when(~has_stack | (load_dec > total), "over_capacity")
+              .when(~has_stack | (F.col("load_dec") > total), "over_capacity")
               .otherwise("ok"))
-    frame = frame.withColumn("status", status)
-    ok = frame.where(F.col("status") == "ok").select(
-        "scenario", "area", "date", "hour", load_dec.alias("load_dec"),
-        F.coalesce("block_mw", F.lit(0).cast(cfg.sum_type)).alias("block_mw"))
+    probed = probed.withColumn("status", status)
 
     # Head: first head element whose running MW reaches the load.
-    head = stack_head(ladder, blocks, scenarios, cfg)
-    head_hit = (head.join(ok, ["scenario", "area", "date", "hour"])
+    keys = ["scenario", "area", "date", "hour"]
+    ok = probed.where(F.col("status") == "ok").select(*keys, "load_dec")
+    head = stack_head(priced, blocks, scenarios, cfg)
+    head_hit = (head.join(ok, keys)
                 .where(F.col("running_dec") >= F.col("load_dec"))
-                .groupBy("scenario", "area", "date", "hour")
+                .groupBy(*keys)
                 .agg(F.min_by(_marginal_fields("m"), F.col("merit_rank")).alias("head_m")))
 
-    # Tail: forward as-of lookup of (load - block MW) on the daily running MW.
-    tail_plants = ladder.where(F.col("segment") == "tail").select(
-        "scenario", "area", "date", F.lit(None).cast("int").alias("hour"),
-        F.col("peak_mw").cast(cfg.sum_type).alias("value"), F.lit(1).alias("kind"),
-        "plant_rank", F.lit(False).alias("is_must_run"), "plant_id", "fuel", "marginal_cost",
-        "co2_rate", "nox_rate", "so2_rate")
-    probes = ok.select(
-        "scenario", "area", "date", "hour",
-        (F.col("load_dec") - F.col("block_mw")).cast(cfg.sum_type).alias("value"),
-        F.lit(0).alias("kind"), F.lit(None).cast("int").alias("plant_rank"),
-        F.lit(None).cast("boolean").alias("is_must_run"), F.lit(None).cast("bigint").alias("plant_id"),
-        F.lit(None).cast("string").alias("fuel"), F.lit(None).cast("double").alias("marginal_cost"),
-        F.lit(None).cast("double").alias("co2_rate"), F.lit(None).cast("double").alias("nox_rate"),
-        F.lit(None).cast("double").alias("so2_rate"))
-    both = tail_plants.unionByName(probes).withColumn(
-        "cand", F.when(F.col("kind") == 1, _marginal_fields("m")))
-    w = (Window.partitionBy("scenario", "area", "date")
-         .orderBy(F.col("value").desc(), F.col("kind").desc(), F.col("plant_rank").desc_nulls_last())
-         .rowsBetween(UNBOUNDED, Window.currentRow))
-    tail_hit = (both.withColumn("tail_m", F.last("cand", ignorenulls=True).over(w))
-                .where(F.col("kind") == 0)
-                .select("scenario", "area", "date", "hour", "tail_m"))
-
-    keys = ["scenario", "area", "date", "hour"]
-    res = (frame.join(head_hit, keys, "left").join(tail_hit, keys, "left")
+    res = (probed.join(head_hit, keys, "left")
            .withColumn("m", F.when(F.col("status") == "ok", F.coalesce("head_m", "tail_m"))))
     must = F.col("m.is_must_run")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.config import DEFAULT, ModelConfig, check_methods
 from gridmargin.operators import dispatch, fleet, quality, receipts, reports
-from gridmargin.plans.model import Inputs, output_dir
+from gridmargin.plans.model import Inputs, materialize, output_dir
 from gridmargin.sources import ingest, sinks
 
 log = logging.getLogger(__name__)
@@ -325,8 +325,8 @@ def must_run_share_of_load(spark, data_dir, cfg: ModelConfig = DEFAULT):
 def _stack(spark, inp: Inputs, methods, hours=None, fleet_df=None) -> DataFrame:
     methods = check_methods(methods)
     hf = inp.hours_frame(hours) if hours is not None else None
-    return dispatch.merit_order_stack(inp.priced(methods, fleet_df), inp.blocks, inp.scenarios(methods),
-                                      inp.cfg, hf)
+    return dispatch.merit_order_stack(priced_days(inp, methods, fleet_df), inp.blocks,
+                                      inp.scenarios(methods), inp.cfg, hf)
 
 
 def merit_order_stack(spark, data_dir, cfg: ModelConfig = DEFAULT, methods=(2,)):
@@ -352,12 +352,18 @@ def supply_curve_steps(spark, data_dir, cfg: ModelConfig = DEFAULT, hours=None,
     return dispatch.supply_curve_steps(_stack(spark, inp, methods, hours))
 
 
+def priced_days(inp: Inputs, methods, fleet_df=None) -> DataFrame:
+    """Priced plant-days, computed once and stored (the fleet too, unless given)."""
+    fl = materialize(inp.fleet()) if fleet_df is None else fleet_df
+    return materialize(inp.priced(methods, fl))
+
+
 def compute_results(spark, inp: Inputs, methods=(2,), hours=None, fleet_df=None) -> DataFrame:
-    """Marginal results (lazy) for the given methods, optionally for listed hours."""
+    """Marginal results for the given methods, optionally for listed hours."""
     methods = check_methods(methods)
     hf = inp.hours_frame(hours) if hours is not None else None
-    return dispatch.hourly_marginal_generators(inp.priced(methods, fleet_df), inp.blocks, inp.load,
-                                               inp.scenarios(methods), inp.cfg, hf)
+    return dispatch.hourly_marginal_generators(priced_days(inp, methods, fleet_df), inp.blocks,
+                                               inp.load, inp.scenarios(methods), inp.cfg, hf)
 
 
 def hourly_marginal_generators(spark, data_dir, cfg: ModelConfig = DEFAULT, methods=(2,),
@@ -391,7 +397,7 @@ def single_area_marginal_run(spark, data_dir, cfg: ModelConfig = DEFAULT, area:
         fl = spark.read.parquet(path)
     load = inp.load.where(F.col("area") == area)
     methods = (method,)
-    res = dispatch.hourly_marginal_generators(inp.priced(methods, fl), inp.blocks, load,
+    res = dispatch.hourly_marginal_generators(priced_days(inp, methods, fl), inp.blocks, load,
                                               inp.scenarios(methods), cfg).select(*dispatch.RESULT_COLUMNS)
     if root is None:
         return res
@@ -439,7 +445,9 @@ def compare_heat_rate_sources(spark, data_dir, cfg: ModelConfig = DEFAULT, metho
 
 
 def _results(spark, data_dir, cfg, methods=(2,)):
-    return compute_results(spark, Inputs(spark, data_dir, cfg), methods)
+    """Results stored once, so that reports reading them several times do not
+    recompute the dispatch."""
+    return materialize(compute_results(spark, Inputs(spark, data_dir, cfg), methods))
 
 
 def method_disagreement(spark, data_dir, cfg: ModelConfig = DEFAULT):
@@ -473,7 +481,8 @@ def emissions_box_by_season(spark, data_dir, cfg: ModelConfig = DEFAULT, methods
 
 def modeled_vs_market(spark, data_dir, cfg: ModelConfig = DEFAULT, scenario: int = 2):
     inp = Inputs(spark, data_dir, cfg)
-    return reports.modeled_vs_market(compute_results(spark, inp, (scenario,)), inp.market(), scenario)
+    res = materialize(compute_results(spark, inp, (scenario,)))
+    return reports.modeled_vs_market(res, inp.market(), scenario)
 
 
 def market_price_error(spark, data_dir, cfg: ModelConfig = DEFAULT, scenario: int = 2):

@@ -8,6 +8,7 @@ triggers a Spark action; every property is a lazily planned DataFrame.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,25 @@ def output_dir(spark: SparkSession, out_dir: str | None = None) -> str | None:
     return None
 
 
+def materialize(df: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Compute ``df`` once and return a DataFrame that reads the stored result.
+
+    Uses a reliable ``checkpoint()`` into the session's checkpoint directory
+    when one is set; otherwise writes a uniquely named table under the output
+    location.  Either way later plans start from stored rows, so a lost
+    executor never replays the upstream joins.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    root = output_dir(spark, out_dir)
+    if root is None:
+        return df
+    path = os.path.join(root, "_work", uuid.uuid4().hex)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
 class Inputs:
     """The raw and typed tables of one data folder."""
 
