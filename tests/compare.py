@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -31,7 +32,12 @@ def _norm(v):
         v = v.item()
         return _norm(v) if isinstance(v, float) else v
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        # Both engines run in UTC; compare instants as naive UTC values.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.datetime):
+        return v
     try:
         if pd.isna(v):
             return None
