@@ -94,3 +94,19 @@ def fuel_class(fuel: Column) -> Column:
 def calendar_parts(date: Column) -> list[Column]:
     return [F.dayofmonth(date).alias("day"), F.month(date).alias("month"),
             F.year(date).alias("year")]
+
+
+def year_calendar(year: int) -> Column:
+    """Array of every calendar date of ``year``; explode it to add a date column."""
+    return F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)),
+                      F.make_date(F.lit(year), F.lit(12), F.lit(31)))
+
+
+def day_hours() -> Column:
+    """Array of the hours ending 1..24 of a day."""
+    return F.sequence(F.lit(1), F.lit(24))
+
+
+def int_values(values) -> Column:
+    """Array literal of a short list of integers (such as pricing methods)."""
+    return F.array(*[F.lit(int(v)) for v in values])

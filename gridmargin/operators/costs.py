@@ -12,19 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmargin.config import DEFAULT, ModelConfig, check_methods
-from gridmargin.functions.columns import literal_map
+from gridmargin.functions.columns import literal_map, year_calendar
 
 COST_COLUMNS = ("scenario", "plant_id", "date", "fuel", "unit_group", "hub", "fuel_price",
                 "hub_price", "heat_rate", "vom", "marginal_cost")
 
 
-def year_dates(spark, year: int) -> DataFrame:
-    """Every calendar date of ``year`` (at most 366 rows)."""
-    return spark.range(1).select(F.explode(F.sequence(
-        F.make_date(F.lit(year), F.lit(1), F.lit(1)),
-        F.make_date(F.lit(year), F.lit(12), F.lit(31)))).alias("date"))
-
-
 def vom_expr(cfg: ModelConfig = DEFAULT):
     by_fuel = F.coalesce(literal_map(cfg.vom_by_fuel)[F.col("fuel")], F.lit(0.0))
     return F.when(F.col("unit_group") == F.lit(cfg.turbine_group), F.lit(cfg.turbine_vom)).otherwise(by_fuel)
@@ -38,13 +31,11 @@ def priced_plant_days(fleet: DataFrame, plant_hubs: DataFrame, hub_long: DataFra
     Keeps the fleet columns the stack needs (area, capacity, rates, names).
     """
     methods = check_methods(methods)
-    spark = fleet.sparkSession
     year = cfg.year
-    dates = year_dates(spark, year)
     plants = (fleet.join(plant_hubs.select("plant_id", "year", "hub"), ["plant_id", "year"], "left")
               .withColumnRenamed("ba_code", "area"))
-    # Plant-day grain: the date calendar is at most 366 rows, so it is broadcast.
-    days = plants.crossJoin(F.broadcast(dates)).withColumn("month", F.month("date"))
+    # Plant-day grain: each plant row is expanded in place to the dates of the year.
+    days = plants.withColumn("date", F.explode(year_calendar(year))).withColumn("month", F.month("date"))
 
     bench = benchmark.select("date", F.col("price").alias("bench_price"))
     coal = (monthly_price.where((F.col("fuel_group") == "Coal") & (F.col("year") == year))

@@ -25,9 +25,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmargin.config import DEFAULT, ModelConfig
-from gridmargin.functions.columns import cost_key, fuel_class, fuel_rank, mw
-from gridmargin.operators.costs import year_dates
+from gridmargin.config import DEFAULT, ModelConfig, check_methods
+from gridmargin.functions.columns import (cost_key, day_hours, fuel_class, fuel_rank, int_values, mw,
+                                         year_calendar)
 
 STACK_COLUMNS = ("scenario", "area", "date", "hour", "merit_rank", "is_must_run", "plant_id",
                  "plant_name", "state", "fuel", "hub", "unit_group", "fuel_price", "hub_price",
@@ -70,11 +70,12 @@ def must_run_blocks(generation: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFr
 def hour_spine(areas: DataFrame, year: int) -> DataFrame:
     """Every (area, date, hour ending 1..24) of ``year``.
 
-    The calendar side is at most 8,784 rows, so it is broadcast to the areas.
+    Each area row is expanded in place to its dates and hours, so no join
+    is needed.
     """
-    spark = areas.sparkSession
-    cal = year_dates(spark, year).select("date", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("hour"))
-    return areas.select("area").distinct().crossJoin(F.broadcast(cal))
+    return (areas.select("area").distinct()
+            .select("area", F.explode(year_calendar(year)).alias("date"))
+            .select("area", "date", F.explode(day_hours()).alias("hour")))
 
 
 def block_hours(blocks: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
@@ -132,17 +133,16 @@ def plant_ladder(priced: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
             .withColumn("day_plants", F.count("*").over(whole)))
 
 
-def _block_rows(blocks: DataFrame, scenarios: DataFrame, cfg: ModelConfig) -> DataFrame:
+def _block_rows(blocks: DataFrame, scenarios, cfg: ModelConfig) -> DataFrame:
     """Must-run blocks as stack elements, one copy per scenario."""
     cols = [F.lit(None).cast(_PLANT_TYPES.get(c, "double")).alias(c)
             for c in _PLANT_COLUMNS if c not in ("fuel", "marginal_cost", "capacity_mw")]
-    # Scenarios are at most three rows.
-    return (blocks.crossJoin(F.broadcast(scenarios))
+    return (blocks.withColumn("scenario", F.explode(int_values(check_methods(scenarios))))
             .select("scenario", "area", "date", "hour", F.lit(True).alias("is_must_run"),
                     "fuel", "marginal_cost", "capacity_mw", *cols))
 
 
-def stack_head(priced: DataFrame, blocks: DataFrame, scenarios: DataFrame,
+def stack_head(priced: DataFrame, blocks: DataFrame, scenarios,
                cfg: ModelConfig = DEFAULT) -> DataFrame:
     """Ranked per-hour head: must-run blocks and plants costing at most 0.
 
@@ -150,11 +150,10 @@ def stack_head(priced: DataFrame, blocks: DataFrame, scenarios: DataFrame,
     per-hour rank and running sum are their final stack values.  Only the
     few non-positive-cost plants are expanded to hours.
     """
-    hours = priced.sparkSession.range(1, 25).select(F.col("id").cast("int").alias("hour"))
     head_plants = (_keyed(priced.select("scenario", "area", "date", *_PLANT_COLUMNS), cfg)
                    .where(_head_condition())
                    .select("scenario", "area", "date", *_PLANT_COLUMNS)
-                   .crossJoin(F.broadcast(hours))
+                   .withColumn("hour", F.explode(day_hours()))
                    .select("scenario", "area", "date", "hour", F.lit(False).alias("is_must_run"),
                            *_PLANT_COLUMNS))
     elems = _keyed(head_plants.unionByName(_block_rows(blocks, scenarios, cfg)), cfg)
@@ -164,7 +163,7 @@ def stack_head(priced: DataFrame, blocks: DataFrame, scenarios: DataFrame,
                         .cast(cfg.sum_type)))
 
 
-def merit_order_stack(priced: DataFrame, blocks: DataFrame, scenarios: DataFrame,
+def merit_order_stack(priced: DataFrame, blocks: DataFrame, scenarios,
                       cfg: ModelConfig = DEFAULT, hours: DataFrame | None = None) -> DataFrame:
     """Full stack for every scenario, area and hour of the model year.
 
@@ -196,15 +195,15 @@ def merit_order_stack(priced: DataFrame, blocks: DataFrame, scenarios: DataFrame
     return head_out.select(*STACK_COLUMNS).unionByName(tail_out.select(*STACK_COLUMNS))
 
 
-def hourly_stack_direct(priced: DataFrame, blocks: DataFrame, scenarios: DataFrame,
+def hourly_stack_direct(priced: DataFrame, blocks: DataFrame, scenarios,
                         cfg: ModelConfig = DEFAULT) -> DataFrame:
     """Reference plan: expand every plant to 24 hours and rank each hour.
 
     Gives the same rows as ``merit_order_stack`` with 24x more sorting; kept
     to cross-check the daily plan on small inputs.
     """
-    hours = priced.sparkSession.range(1, 25).select(F.col("id").cast("int").alias("hour"))
-    plants = (priced.select("scenario", "area", "date", *_PLANT_COLUMNS).crossJoin(F.broadcast(hours))
+    plants = (priced.select("scenario", "area", "date", *_PLANT_COLUMNS)
+              .withColumn("hour", F.explode(day_hours()))
               .withColumn("is_must_run", F.lit(False)))
     elems = _keyed(plants.unionByName(_block_rows(blocks, scenarios, cfg)), cfg)
     w = Window.partitionBy("scenario", "area", "date", "hour").orderBy(*merit_order(cfg))
@@ -221,7 +220,7 @@ def _marginal_fields(prefix: str):
 
 
 def hourly_marginal_generators(priced: DataFrame, blocks: DataFrame, load: DataFrame,
-                               scenarios: DataFrame, cfg: ModelConfig = DEFAULT,
+                               scenarios, cfg: ModelConfig = DEFAULT,
                                hours: DataFrame | None = None,
                                days: DataFrame | None = None) -> DataFrame:
     """Marginal block of every scenario, load area and hour of the model year.
@@ -238,7 +237,7 @@ def hourly_marginal_generators(priced: DataFrame, blocks: DataFrame, load: DataF
     """
     dec = cfg.mw_type
     zero = F.lit(0).cast(cfg.sum_type)
-    spine = hour_spine(load, cfg.year).crossJoin(F.broadcast(scenarios))
+    spine = hour_spine(load, cfg.year).withColumn("scenario", F.explode(int_values(check_methods(scenarios))))
     load_areas = load.select("area").distinct()
     if hours is not None:
         hours = hours.select("date", "hour").distinct()

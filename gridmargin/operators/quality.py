@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmargin.config import DEFAULT, ModelConfig
+from gridmargin.functions.columns import year_calendar
 from gridmargin.operators.stats import box_stats, exact_quantiles, fractional_error
 from gridmargin.sources.tables import HOUR_COLUMNS
 
@@ -55,9 +56,7 @@ def heat_rate_diff_histogram(fr: DataFrame, bins: int = 5) -> DataFrame:
                F.least(F.floor((F.col("hr_diff") - F.col("lo")) / F.col("width")) + 1, F.lit(bins))
                ).otherwise(F.lit(1)).cast("int")
     counts = v.join(rng, "ba_code").groupBy("ba_code", b.alias("bin")).agg(F.count("*").alias("count"))
-    spark = fr.sparkSession
-    # bins x areas: a handful of rows per area.
-    all_bins = rng.crossJoin(F.broadcast(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))))
+    all_bins = rng.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     return (all_bins.join(counts, ["ba_code", "bin"], "left")
             .select("ba_code", "bin", (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("lower"),
                     (F.col("lo") + F.col("bin") * F.col("width")).alias("upper"),
@@ -126,7 +125,6 @@ def capacity_by_fuel(registry_active: DataFrame, fleet: DataFrame) -> DataFrame:
 def validate_hourly_load(raw_load: DataFrame, year: int = DEFAULT.year) -> DataFrame:
     """Every problem of the wide load input: missing dates, repeated rows,
     null hours and non-positive hours."""
-    spark = raw_load.sparkSession
     copies = raw_load.groupBy(*raw_load.columns).agg(F.count("*").alias("copies"))
     repeated = (copies.where(F.col("copies") > 1)
                 .select("area", "date", F.lit(None).cast("int").alias("hour"),
@@ -138,11 +136,8 @@ def validate_hourly_load(raw_load: DataFrame, year: int = DEFAULT.year) -> DataF
         F.when(F.col("load_mw").isNull(), "null_load").when(F.col("load_mw") <= 0, "non_positive")
         .alias("issue")).where(F.col("issue").isNotNull()).distinct() \
         .withColumn("n", F.lit(None).cast("bigint"))
-    days = spark.range(1).select(F.explode(F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)),
-                                                      F.make_date(F.lit(year), F.lit(12), F.lit(31)))).alias("date"))
     areas = raw_load.select("area").distinct()
-    # A year's calendar is at most 366 rows.
-    missing = (areas.crossJoin(F.broadcast(days))
+    missing = (areas.withColumn("date", F.explode(year_calendar(year)))
                .join(raw_load.select("area", "date"), ["area", "date"], "left_anti")
                .select("area", "date", F.lit(None).cast("int").alias("hour"),
                        F.lit("missing_date").alias("issue"), F.lit(None).cast("bigint").alias("n")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmargin.config import DEFAULT, ModelConfig
+from gridmargin.functions.columns import year_calendar
 
 RECEIPT_COLUMNS = ("year", "month", "plant_id", "plant_name", "state", "purchase_type",
                    "fuel_group", "energy_source", "fuel_cost")
@@ -93,10 +94,9 @@ def plant_month_price(imputed: DataFrame) -> DataFrame:
 
 def drop_peak_receipts(regional: DataFrame) -> DataFrame:
     """Receipts strictly below the single highest cost; null costs go too."""
-    peak = regional.agg(F.max("fuel_cost").alias("peak_cost"))
-    # One row, so broadcasting it is always safe.
-    return (regional.crossJoin(F.broadcast(peak))
-            .where(F.col("fuel_cost") < F.col("peak_cost")).drop("peak_cost"))
+    # The peak is a scalar subquery: computed once, then compared in the filter.
+    peak = regional.agg(F.max("fuel_cost")).scalar()
+    return regional.where(F.col("fuel_cost") < peak)
 
 
 def gas_prices_by_plant(regional: DataFrame, fuel_group: str = "Natural Gas") -> DataFrame:
@@ -137,16 +137,12 @@ def hub_price_gaps(hub_long: DataFrame, state_hubs: DataFrame, hub_names: list[s
                    year: int = DEFAULT.year) -> DataFrame:
     """Per hub and month: calendar days priced, null, or absent."""
     spark = hub_long.sparkSession
-    days = spark.range(1).select(F.explode(F.sequence(
-        F.make_date(F.lit(year), F.lit(1), F.lit(1)),
-        F.make_date(F.lit(year), F.lit(12), F.lit(31)))).alias("date"))
     named = state_hubs.where(F.col("hub").isNotNull()).select("hub")
     listed = spark.createDataFrame([(h,) for h in hub_names], "hub string") if hub_names \
         else named.limit(0)
     hubs = listed.unionByName(named).distinct()
     obs = hub_long.where(F.year("date") == year).select("date", "hub", "price")
-    # The calendar of one year is at most 366 rows.
-    grid = hubs.crossJoin(F.broadcast(days))
+    grid = hubs.withColumn("date", F.explode(year_calendar(year)))
     seen = obs.withColumn("seen", F.lit(True))
     joined = grid.join(seen, ["hub", "date"], "left")
     return (joined.groupBy("hub", F.month("date").alias("month"))

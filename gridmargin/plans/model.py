@@ -180,9 +180,9 @@ class Inputs:
         year = self.cfg.year
         return dispatch.must_run_blocks(self.generation, self.cfg).where(F.year("date") == year)
 
-    def scenarios(self, methods) -> DataFrame:
-        methods = check_methods(methods)
-        return self.spark.createDataFrame([(m,) for m in methods], "scenario int")
+    def scenarios(self, methods) -> tuple:
+        """The validated pricing methods that label the scenarios of a run."""
+        return check_methods(methods)
 
     def hours_frame(self, hours) -> DataFrame:
         """A small (date, hour) table from a list of (date, hour) pairs."""
