@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.config import DEFAULT, ModelConfig
+from gridmargin.config import DEFAULT
 from gridmargin.functions.columns import year_calendar
 
 RECEIPT_COLUMNS = ("year", "month", "plant_id", "plant_name", "state", "purchase_type",
