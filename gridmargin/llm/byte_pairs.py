@@ -28,7 +28,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_REMEMBERED = 1_000_000
+_REMEMBERED = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmargin.llm import byte_pairs, licenses, neighbours, pages, personal_data, quality, toxicity
+from gridmargin.llm import byte_pairs, licenses, near_duplicates, neighbours, pages, personal_data, quality, toxicity
 from gridmargin.llm.samples import held_out
 
 
@@ -89,3 +89,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length."""
     found = pages.extract_main_text(_table(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, and whether the document is the one that stays."""
+    found = near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
