@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmargin.llm import byte_pairs, licenses, near_duplicates, neighbours, pages, personal_data, quality, toxicity
+from gridmargin.llm import (
+    byte_pairs,
+    licenses,
+    near_duplicates,
+    neighbours,
+    pages,
+    personal_data,
+    quality,
+    repeated_spans,
+    toxicity,
+)
 from gridmargin.llm.samples import held_out
 
 
@@ -95,3 +105,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and whether the document is the one that stays."""
     found = near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_spans_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many repeat an earlier passage, and a digest of the rest."""
+    left = repeated_spans.remove_repeated_spans(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
