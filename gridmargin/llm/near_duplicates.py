@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gridmargin.llm.components import connected_components
-from gridmargin.llm.storage import stored
+from gridmargin.llm.storage import stored, unused_name
 from gridmargin.llm.words import mix, shingle_set
 
 COORDINATES, LEAST_MATCHES = 64, 32
@@ -203,5 +203,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     kept = group_near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
     one = Window.partitionBy("doc_id").orderBy("doc_id")
-    rows = docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(one))
-    return rows.where("_copy = 1").select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    copy = unused_name(docs, "copy")
+    rows = docs.join(kept, "doc_id", "left_semi").withColumn(copy, F.row_number().over(one))
+    return rows.where(F.col(copy) == 1).select(*docs.columns).unionByName(docs.where("doc_id is null"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmargin.llm.boosting import BoostedTrees, fit_trees
+from gridmargin.llm.storage import unused_name
 
 KINDS = ("email", "ip", "card", "phone", "address", "number")
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
@@ -78,13 +79,12 @@ def _passes_checksum(found: Column) -> Column:
 def rule_spans(text: Column) -> dict[str, Column]:
     """Spans of each kind found by the fixed rules, leftmost first and never overlapping."""
     numbers = text.rlike("[0-9]")
-    few = F.length
     return {
         "email": _located(text, _EMAIL, F.contains(text, F.lit("@"))),
         "ip": F.filter(_located(text, _IP, numbers), lambda s: s["found"].rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")),
         "card": F.filter(_located(text, _CARD, numbers), lambda s: _passes_checksum(s["found"])),
         "phone": F.filter(
-            _located(text, _PHONE, F.contains(text, F.lit("+"))), lambda s: few(_digits(s["found"])).between(8, 15)
+            _located(text, _PHONE, F.contains(text, F.lit("+"))), lambda s: F.length(_digits(s["found"])).between(8, 15)
         ),
     }
 
@@ -136,8 +136,10 @@ def fit_selector(docs: DataFrame) -> BoostedTrees:
     return fit_trees(names, patterns, np.array([r.n for r in counted], float), np.array([r.hits for r in counted], float))
 
 
-def find_personal_data(docs: DataFrame, selector: BoostedTrees | None = None) -> DataFrame:
-    """Add the column personal_data: an array of (kind, start, end) by kind, then start.
+def find_personal_data(
+    docs: DataFrame, selector: BoostedTrees | None = None, into: str = "personal_data"
+) -> DataFrame:
+    """Add the column `into`: an array of (kind, start, end) by kind, then start.
 
     Rule spans always stay. Proposals are added where the trees select them and no rule span or
     earlier proposal covers the place. The input keeps its rows and columns; a column of that name is
@@ -164,7 +166,7 @@ def find_personal_data(docs: DataFrame, selector: BoostedTrees | None = None) ->
         return (F.when(left != right, left - right).otherwise(a["start"] - b["start"])).cast("int")
 
     found = F.aggregate(F.array_sort(proposals, ranked), rules, keep)
-    return docs.withColumn("personal_data", F.array_sort(found, ranked))
+    return docs.withColumn(into, F.array_sort(found, ranked))
 
 
 def redact(docs: DataFrame, selector: BoostedTrees | None = None) -> DataFrame:
@@ -172,7 +174,8 @@ def redact(docs: DataFrame, selector: BoostedTrees | None = None) -> DataFrame:
 
     Rows, columns and null texts stay as they are otherwise.
     """
-    found = find_personal_data(docs, selector)
+    spans = unused_name(docs, "personal_data")
+    found = find_personal_data(docs, selector, spans)
 
     def cut(done: Column, span: Column) -> Column:
         gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
@@ -182,8 +185,8 @@ def redact(docs: DataFrame, selector: BoostedTrees | None = None) -> DataFrame:
             F.when(span["start"] < done["at"], done["out"]).otherwise(F.concat(done["out"], gap, label)).alias("out"),
         )
 
-    in_order = F.array_sort("personal_data", lambda a, b: (a["start"] - b["start"]).cast("int"))
+    in_order = F.array_sort(spans, lambda a, b: (a["start"] - b["start"]).cast("int"))
     done = F.aggregate(in_order, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut)
     rest = F.substring(F.col("text"), done["at"] + 1, F.length("text"))
-    clean = F.when(F.size("personal_data") > 0, F.concat(done["out"], rest)).otherwise(F.col("text"))
+    clean = F.when(F.size(spans) > 0, F.concat(done["out"], rest)).otherwise(F.col("text"))
     return found.withColumn("text", clean).select(*docs.columns)

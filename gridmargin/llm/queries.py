@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.llm import (
     byte_pairs,
+    contamination,
     licenses,
     near_duplicates,
     neighbours,
@@ -111,3 +112,10 @@ def repeated_spans_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, how many repeat an earlier passage, and a digest of the rest."""
     left = repeated_spans.remove_repeated_spans(_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items held by documents, one row for each pair."""
+    return contamination.find_benchmark_items(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )

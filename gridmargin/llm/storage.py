@@ -1,22 +1,35 @@
-"""Cutting long plans at a stored copy that all executors share."""
+"""Stored copies that all executors share, and names for added columns."""
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The same rows, read from a checkpoint, so a lost executor never repeats the steps before it.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
 
-    The folder is the session's checkpoint folder. A local session without one gets a folder of its own;
-    a cluster needs spark.checkpoint.dir.
+    A local session without one gets a folder of its own; a cluster needs spark.checkpoint.dir.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and not context.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, read from a checkpoint, so a lost executor never repeats the steps before it."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `df` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -106,7 +106,7 @@ def fit_sentences(
         owners.append(np.full(len(which), d))
         n += len(which)
     row, col, owner = map(np.concatenate, (rows, cols, owners))
-    weights, base = np.zeros(len(words)), -3.0
+    weights, base = np.zeros(len(words)), -4.0
     mean, square = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for step in range(1, steps + 1):
         odds = base + np.bincount(row, weights[col], n)
@@ -118,7 +118,7 @@ def fit_sentences(
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights = np.maximum(weights - move[:-1], 0)
-        base = max(base - move[-1], -9.0)
+        base = float(np.clip(base - move[-1], -9, -4))
     kept = weights > 0.05
     return SentenceModel(words[kept], weights[kept], float(base))
 
