@@ -51,16 +51,24 @@ def unit_group(cleaned_type: Column) -> Column:
     return literal_map(UNIT_GROUPS.items())[cleaned_type]
 
 
+def decimal_text(raw: Column) -> Column:
+    """Text as a double if it is a plain decimal number, else null.
+
+    A cast alone would also take NaN, Infinity and suffixes such as 12d.
+    """
+    t = F.trim(raw)
+    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.try_cast("double"))
+
+
 def parse_fuel_cost(raw: Column) -> Column:
     """Cents/MMBtu text -> $/MMBtu double; '.', empty and junk give null."""
-    t = F.trim(raw)
-    return F.try_divide(t.try_cast("double"), F.lit(100.0))
+    return F.try_divide(decimal_text(raw), F.lit(100.0))
 
 
 def fuel_cost_rejected(raw: Column) -> Column:
     """True for cost text that is neither a number, '.', nor empty."""
     t = F.trim(raw)
-    return raw.isNotNull() & (t != ".") & (t != "") & t.try_cast("double").isNull()
+    return raw.isNotNull() & (t != ".") & (t != "") & decimal_text(raw).isNull()
 
 
 def fuel_rank(fuel: Column, cfg: ModelConfig = DEFAULT) -> Column:
@@ -80,11 +88,6 @@ def mw(c: Column, cfg: ModelConfig = DEFAULT) -> Column:
     return F.coalesce(c.cast(cfg.mw_type), F.lit(0).cast(cfg.mw_type))
 
 
-def hour_label(hour: Column) -> Column:
-    """Hour-ending label HE01..HE24."""
-    return F.format_string("HE%02d", hour)
-
-
 def fuel_class(fuel: Column) -> Column:
     """Fuel class used for supply-curve colouring; everything else is OTHER."""
     named = ["WIND", "SOLAR", "HYDRO", "NUCLEAR", "GAS", "COAL", "OIL"]

@@ -23,27 +23,33 @@ def vom_expr(cfg: ModelConfig = DEFAULT):
     return F.when(F.col("unit_group") == F.lit(cfg.turbine_group), F.lit(cfg.turbine_vom)).otherwise(by_fuel)
 
 
-def priced_plant_days(fleet: DataFrame, plant_hubs: DataFrame, hub_long: DataFrame,
+def priced_plant_days(fleet: DataFrame, state_hubs: DataFrame, hub_long: DataFrame,
                       benchmark: DataFrame, monthly_price: DataFrame, plant_prices: DataFrame,
-                      methods=(1, 2, 3), cfg: ModelConfig = DEFAULT) -> DataFrame:
+                      methods=(1, 2, 3), cfg: ModelConfig = DEFAULT, dates=None) -> DataFrame:
     """Fleet plants x dates x methods with prices, VOM and marginal cost.
 
     Keeps the fleet columns the stack needs (area, capacity, rates, names).
+    ``dates`` limits the work to listed days; the default is the whole year.
+
+    The price tables have at most a row per calendar day and hub, or per month,
+    whatever the number of plants.  They go to every task, so the plant-days,
+    the largest table here, are never shuffled for a price.
     """
     methods = check_methods(methods)
     year = cfg.year
-    plants = (fleet.join(plant_hubs.select("plant_id", "year", "hub"), ["plant_id", "year"], "left")
+    plants = (fleet.join(F.broadcast(state_hubs.select("state", "hub")), "state", "left")
               .withColumnRenamed("ba_code", "area"))
     # Plant-day grain: each plant row is expanded in place to the dates of the year.
-    days = plants.withColumn("date", F.explode(year_calendar(year))).withColumn("month", F.month("date"))
+    calendar = year_calendar(year) if dates is None else F.array(*[F.lit(d) for d in sorted(set(dates))])
 
     bench = benchmark.select("date", F.col("price").alias("bench_price"))
     coal = (monthly_price.where((F.col("fuel_group") == "Coal") & (F.col("year") == year))
             .select("month", F.col("mean_cost").alias("coal_price")))
     hubp = hub_long.select("hub", "date", F.col("price").alias("hub_price"))
-    days = (days.join(bench, "date", "left")
-            .join(coal, "month", "left")
-            .join(hubp, ["hub", "date"], "left"))
+    days = (plants.withColumn("date", F.explode(calendar)).withColumn("month", F.month("date"))
+            .join(F.broadcast(bench.where(F.year("date") == year)), "date", "left")
+            .join(F.broadcast(coal), "month", "left")
+            .join(F.broadcast(hubp.where(F.year("date") == year)), ["hub", "date"], "left"))
 
     fixed = literal_map(cfg.fixed_fuel_prices)[F.col("fuel")]
     base = (F.when(F.col("fuel") == "COAL", F.col("coal_price"))

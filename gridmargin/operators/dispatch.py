@@ -57,13 +57,15 @@ def must_run_blocks(generation: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFr
     """Zero-cost non-fossil blocks per area, date, hour and fuel.
 
     Input is ``ingest_generation_by_fuel``.  A repeated local hour keeps the
-    output of its earliest UTC time.
+    output of its earliest UTC time, or the lowest output where no time is known.
     """
+    never = F.lit("9999-12-31 00:00:00").cast("timestamp")
+    first = F.struct(F.coalesce("datetime_beginning_utc", never), F.col("mw"))
     hour = F.col("hour_ending") - 1 + F.lit(cfg.must_run_hour_offset)
     return (generation.withColumn("hour", hour)
             .where(F.col("hour").between(1, 24))
             .groupBy("area", "date", "hour", F.upper("fuel_type").alias("fuel"))
-            .agg(F.min_by("mw", "datetime_beginning_utc").alias("capacity_mw"))
+            .agg(F.min_by("mw", first).alias("capacity_mw"))
             .withColumn("marginal_cost", F.lit(0.0)))
 
 

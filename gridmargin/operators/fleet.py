@@ -106,21 +106,23 @@ def raw_heat_rate(mode: str, cfg: ModelConfig = DEFAULT):
     raise ValueError(f"unknown heat-rate mode {mode!r}; use 'monitored' or 'registry'")
 
 
-def _impute_by_fuel(df: DataFrame, columns: dict[str, "F.Column"], keep_zero: bool) -> DataFrame:
+def _impute_by_fuel(df: DataFrame, zero_is_valid: dict[str, bool]) -> DataFrame:
     """Fill each raw column from the mean of valid values of the plant's
-    (year, ba_code, fuel) group.  A null fuel gets no group mean."""
+    (year, ba_code, fuel) group.  A null fuel gets no group mean.
+
+    All means come from one aggregate with a row per area and fuel, which is
+    small enough to send to every task, so the plants are not shuffled for it.
+    """
     keys = ["year", "ba_code", "fuel"]
-    valid = {}
-    for name in columns:
-        raw = F.col(f"{name}_raw")
-        valid[name] = raw if keep_zero else F.when(raw != 0, raw)
+    valid = {n: F.col(f"{n}_raw") if zero else F.when(F.col(f"{n}_raw") != 0, F.col(f"{n}_raw"))
+             for n, zero in zero_is_valid.items()}
     means = (df.where(F.col("fuel").isNotNull())
              .groupBy(*keys)
              .agg(*[F.avg(v).alias(f"{n}_mean") for n, v in valid.items()]))
-    out = df.join(means, keys, "left")
-    for name in columns:
-        out = (out.withColumn(f"{name}_imputed", valid[name].isNull() & F.col(f"{name}_mean").isNotNull())
-               .withColumn(name, F.coalesce(valid[name], F.col(f"{name}_mean")))
+    out = df.join(F.broadcast(means), keys, "left")
+    for name, value in valid.items():
+        out = (out.withColumn(f"{name}_imputed", value.isNull() & F.col(f"{name}_mean").isNotNull())
+               .withColumn(name, F.coalesce(value, F.col(f"{name}_mean")))
                .drop(f"{name}_mean"))
     return out
 
@@ -149,9 +151,8 @@ def fleet_detail(registry: DataFrame, generators: DataFrame, facilities: DataFra
         F.try_divide(F.col("so2_tons"), gross).alias("so2_rate_raw"),
         F.try_divide(F.col("nox_tons"), gross).alias("nox_rate_raw"),
     )
-    plants = _impute_by_fuel(plants, {"heat_rate": None}, keep_zero=True)
-    plants = _impute_by_fuel(plants, {"co2_rate": None, "so2_rate": None, "nox_rate": None},
-                             keep_zero=False)
+    plants = _impute_by_fuel(plants, {"heat_rate": True, "co2_rate": False, "so2_rate": False,
+                                      "nox_rate": False})
     return plants.withColumn("mode", F.lit(mode))
 
 

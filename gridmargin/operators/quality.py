@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmargin.config import DEFAULT, ModelConfig
-from gridmargin.functions.columns import year_calendar
+from gridmargin.functions.columns import parse_fuel_cost, year_calendar
 from gridmargin.operators.stats import box_stats, exact_quantiles, fractional_error
 from gridmargin.sources.tables import HOUR_COLUMNS
 
@@ -153,7 +153,7 @@ def receipt_quality(raw_receipts: DataFrame, registry: DataFrame, regions: DataF
     named = regions.select("plant_id", "plant_name").distinct().withColumn("named", F.lit(True))
     j = (rows.join(known, "plant_id", "left").join(listed, "plant_id", "left")
          .join(named, ["plant_id", "plant_name"], "left"))
-    cost = F.try_divide(F.trim("fuel_cost_raw").try_cast("double"), F.lit(100.0))
+    cost = parse_fuel_cost(F.col("fuel_cost_raw"))
     c = F.col("copies")
     return (j.groupBy("year", "month", "fuel_group")
             .agg(F.sum(c).alias("n_rows"),

@@ -70,14 +70,19 @@ def tiered_price_means(regional: DataFrame) -> DataFrame:
 
 
 def impute_receipt_costs(regional: DataFrame, tiers: DataFrame | None = None) -> DataFrame:
-    """Fill a missing receipt cost from the finest tier mean that has a value."""
+    """Fill a missing receipt cost from the finest tier mean that has a value.
+
+    A tier has at most a row per month, state, fuel and purchase type, however
+    many receipts there are, so the means go to every task and the receipts
+    stay where they are.
+    """
     if tiers is None:
         tiers = tiered_price_means(regional)
     out = regional
     for tier, keys in TIERS.items():
         t = (tiers.where((F.col("tier") == tier) & F.col("mean_cost").isNotNull())
              .select(*keys, F.col("mean_cost").alias(f"m{tier}")))
-        out = out.join(t, list(keys), "left")
+        out = out.join(F.broadcast(t), list(keys), "left")
     filled = F.coalesce("fuel_cost", "m1", "m2", "m3")
     tier_used = (F.when(F.col("fuel_cost").isNotNull(), 0).when(F.col("m1").isNotNull(), 1)
                  .when(F.col("m2").isNotNull(), 2).when(F.col("m3").isNotNull(), 3))
@@ -121,8 +126,8 @@ def pivot_gas_prices(regional: DataFrame, plant_names: list[str],
 def plant_price_grid(registry: DataFrame, benchmark: DataFrame, date=None) -> DataFrame:
     """Every registry gas plant (primary fuel NG) paired with every benchmark date.
 
-    The output is the full product by definition; the smaller side (dates) is
-    a few hundred rows per year, so it is the one broadcast.
+    The output is the full product by definition.  The prices, at most one per
+    calendar day, become one array that every plant row is expanded by.
     """
     gas = (registry.where(F.col("primary_fuel") == F.lit("NG"))
            .select("plant_id", "plant_name", "state", "ba_code", "fuel", "capacity_factor",
@@ -130,7 +135,8 @@ def plant_price_grid(registry: DataFrame, benchmark: DataFrame, date=None) -> Da
     dates = benchmark.select("date", "price")
     if date is not None:
         dates = dates.where(F.col("date") == F.lit(date).cast("date"))
-    return gas.crossJoin(F.broadcast(dates))
+    prices = dates.agg(F.collect_list(F.struct("date", "price"))).scalar()
+    return gas.select("*", F.inline(prices))
 
 
 def hub_price_gaps(hub_long: DataFrame, state_hubs: DataFrame, hub_names: list[str],

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmargin.config import DEFAULT, ModelConfig
+from gridmargin.functions.columns import mw
 from gridmargin.operators.stats import box_stats, fractional_error
 
 # Month -> season.
@@ -151,3 +153,46 @@ def unpriced_capacity_report(results: DataFrame) -> DataFrame:
             .agg(F.max("unpriced_mw").alias("max_unpriced_mw"),
                  F.count_if(F.col("unpriced_mw") > 0).alias("n_hours_unpriced"),
                  F.count_if(marginal_unpriced).alias("n_marginal_unpriced")))
+
+
+def scenario_delta(results: DataFrame, base: int, other: int) -> DataFrame:
+    """Marginal unit, cost and CO2 rate of every area-hour under two scenarios, and their differences.
+
+    ``moved`` tells whether another plant or fuel is marginal.
+    """
+    def of(scenario: int, column: str, name: str):
+        return F.max(F.when(F.col("scenario") == scenario, F.col(column))).alias(name)
+
+    sides = [of(s, c, f"{side}_{n}") for c, n in (("plant_id", "plant_id"), ("fuel", "fuel"), ("marginal_cost", "cost"),
+                                                 ("co2_rate", "co2_rate"))
+             for side, s in (("base", base), ("other", other))]
+    hours = results.groupBy("area", "date", "hour").agg(
+        F.max("load_mw").alias("load_mw"), F.max("status").alias("status"), *sides)
+    same = (F.col("base_plant_id").eqNullSafe(F.col("other_plant_id"))
+            & F.col("base_fuel").eqNullSafe(F.col("other_fuel")))
+    return hours.select(
+        "area", "date", "hour", "load_mw", "status", "base_plant_id", "other_plant_id", "base_fuel", "other_fuel",
+        "base_cost", "other_cost", F.round(F.col("other_cost") - F.col("base_cost"), 6).alias("cost_delta"),
+        "base_co2_rate", "other_co2_rate",
+        F.round(F.col("other_co2_rate") - F.col("base_co2_rate"), 6).alias("co2_delta"),
+        ((F.col("status") == "ok") & ~same).alias("moved"))
+
+
+def stack_depth(results: DataFrame, stack: DataFrame, band: float, cfg: ModelConfig = DEFAULT) -> DataFrame:
+    """Capacity that ranks after the marginal block and costs at most ``band`` more, per area and month.
+
+    A block ranks after the marginal one if the blocks before it already meet the load.
+    """
+    keys = ["scenario", "area", "date", "hour"]
+    ok = results.where(F.col("status") == "ok").select(*keys, "load_mw", F.round("marginal_cost", 6).alias("margin"))
+    blocks = stack.select(*keys, F.round("marginal_cost", 6).alias("cost"), mw(F.col("capacity_mw"), cfg).alias("own"),
+                          F.col("running_mw").cast(cfg.sum_type).alias("running"))
+    after = (F.col("running") - F.col("own") >= F.col("load_mw").cast(cfg.mw_type)) & (
+        F.col("cost") <= F.round(F.col("margin") + band, 6))
+    hours = (ok.join(blocks, keys, "left").groupBy(*keys, "load_mw", "margin")
+             .agg(F.coalesce(F.sum(F.when(after, F.col("own"))).cast("double"), F.lit(0.0)).alias("depth"))
+             .withColumn("depth", F.when(F.col("margin").isNotNull(), F.col("depth"))))
+    return hours.groupBy("scenario", "area", F.month("date").alias("month")).agg(
+        F.avg("depth").alias("mean_depth_mw"), F.min("depth").alias("min_depth_mw"), F.max("depth").alias("max_depth_mw"),
+        F.avg(F.col("depth") / F.col("load_mw")).alias("mean_depth_share"),
+        F.count("depth").alias("n_hours"), F.count_if(F.col("margin").isNull()).alias("n_unpriced"))

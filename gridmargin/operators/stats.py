@@ -1,9 +1,9 @@
 """Exact order statistics, box-plot summaries and fractional error.
 
 Quartiles are exact with linear interpolation between order statistics
-(position (n - 1) q).  They are computed from a ranked copy of each group
-(a spillable window sort) instead of an in-memory percentile buffer, so a
-group that holds a large share of all rows still fits.
+(position (n - 1) q).  They are computed from ranks within ranges of values
+instead of an in-memory percentile buffer, so a group that holds a large
+share of all rows is shared by many tasks.
 """
 
 from __future__ import annotations
@@ -12,49 +12,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on group keys, where null is a group like any other."""
+    renamed = right.withColumnsRenamed({k: f"{k}__r" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"{k}__r")) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"{k}__r" for k in keys])
+
+
+def _ranked(vals: DataFrame, keys: list[str]) -> DataFrame:
+    """Position of every value in its group, from 1.
+
+    Values are dealt to tasks by ranges, so a large group is sorted by many tasks. Each range is ranked
+    by itself; the counts of the ranges before it are then added.
+    """
+    dealt = vals.repartitionByRange(*keys, "v").withColumn("part", F.spark_partition_id())
+    sizes = dealt.groupBy(*keys, "part").agg(F.count("*").alias("size"))
+    before = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    own = F.row_number().over(Window.partitionBy(*keys, "part").orderBy("v"))
+    return (join_groups(dealt.withColumn("own", own), offsets, [*keys, "part"])
+            .select(*keys, "v", (F.col("own") + F.col("offset")).alias("rn")))
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str,
                     probs: dict[str, float]) -> DataFrame:
     """Per group: n and the exact quantile of ``value`` for each named probability."""
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
     counts = vals.groupBy(*keys).agg(F.count("*").alias("n"))
-    w = Window.partitionBy(*keys).orderBy("v")
-    ranked = vals.withColumn("rn", F.row_number().over(w)).join(counts, keys)
-    wanted = None
-    aggs = []
+    ranked = join_groups(_ranked(vals, keys), counts, keys)
+    wanted, aggs = F.lit(False), []
     for name, q in probs.items():
         pos = (F.col("n") - 1) * F.lit(q)
-        lo = F.floor(pos) + 1
-        hi = F.ceil(pos) + 1
-        hit = (F.col("rn") == lo) | (F.col("rn") == hi)
-        wanted = hit if wanted is None else wanted | hit
-        frac = pos - F.floor(pos)
-        aggs += [F.max(F.when(F.col("rn") == lo, F.col("v"))).alias(f"{name}_lo"),
-                 F.max(F.when(F.col("rn") == hi, F.col("v"))).alias(f"{name}_hi"),
-                 F.max(frac).alias(f"{name}_frac")]
+        low, high = F.col("rn") == F.floor(pos) + 1, F.col("rn") == F.ceil(pos) + 1
+        wanted = wanted | low | high
+        aggs += [F.max(F.when(low, F.col("v"))).alias(f"{name}_lo"),
+                 F.max(F.when(high, F.col("v"))).alias(f"{name}_hi"),
+                 F.max(pos - F.floor(pos)).alias(f"{name}_frac")]
     picked = ranked.where(wanted).groupBy(*keys, "n").agg(*aggs)
-    out = picked.select(*keys, "n", *[
+    return picked.select(*keys, "n", *[
         (F.col(f"{name}_lo") + F.col(f"{name}_frac") * (F.col(f"{name}_hi") - F.col(f"{name}_lo"))).alias(name)
         for name in probs])
-    return out
 
 
 def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Box-plot statistics: quartiles, whiskers at the last values within 1.5 IQR,
     and the number of values outside the whiskers."""
     q = exact_quantiles(df, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    fences = q.select(*keys, "q1", "median", "q3", "n",
-                      (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
-                      (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_fence"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
-    wh = (vals.join(fences.select(*keys, "lo_fence", "hi_fence"), keys)
-          .groupBy(*keys)
-          .agg(F.min(F.when(F.col("v") >= F.col("lo_fence"), F.col("v"))).alias("whisker_low"),
-               F.max(F.when(F.col("v") <= F.col("hi_fence"), F.col("v"))).alias("whisker_high")))
-    out = (vals.join(wh, keys)
-           .groupBy(*keys)
-           .agg(F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high")))
-                .alias("n_outliers")))
-    return (fences.join(wh, keys).join(out, keys)
+    placed = join_groups(vals, q, keys).withColumn(
+        "inside", F.col("v").between(F.col("q1") - reach, F.col("q3") + reach))
+    kept = F.when(F.col("inside"), F.col("v"))
+    return (placed.groupBy(*keys, "q1", "median", "q3", "n")
+            .agg(F.min(kept).alias("whisker_low"), F.max(kept).alias("whisker_high"),
+                 F.count_if(~F.col("inside")).alias("n_outliers"))
             .select(*keys, "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers", "n"))
 
 

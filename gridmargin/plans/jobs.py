@@ -1,9 +1,9 @@
 """Runnable jobs: each reads a data folder and returns one result DataFrame.
 
 Every job has the signature ``job(spark, data_dir, **params)``.  Jobs that
-publish a table write it under ``output_dir(spark, out_dir)`` (overwrite, so
-reruns replace) and return the table read back, which also cuts the lineage
-of the plan that produced it.  When no output location is configured they
+publish a table write it to a new folder under ``output_dir(spark, out_dir)``
+and return the table read back, which also cuts the lineage of the plan that
+produced it.  When no output location is configured they
 return the lazily planned result instead.
 """
 
@@ -36,10 +36,7 @@ def _publish(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str,
     if root is None:
         log.info("no output location configured; %s is not written", name)
         return df
-    path = os.path.join(root, name)
-    sinks.write_table(df, path, partition_by=partition_by, sort_by=sort_by)
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
+    return sinks.publish(df, os.path.join(root, name), partition_by, sort_by)
 
 
 def _report(spark: SparkSession, name: str, counts: DataFrame, out_dir: str | None) -> None:
@@ -207,15 +204,16 @@ def plant_emission_rates(spark, data_dir, cfg: ModelConfig = DEFAULT):
     return fleet.plant_emission_rates(Inputs(spark, data_dir, cfg).fleet_detail())
 
 
+FLEET_ORDER = ("heat_rate", "plant_id")
+
+
 def _checked_fleet(spark, inp: Inputs, mode: str, out_dir, name: str = "fleet") -> DataFrame:
     """Build, validate (one row per plant and year) and publish the fleet."""
     f = inp.fleet(mode)
     root = output_dir(spark, out_dir)
     if root is None:
         return f
-    path = os.path.join(root, name, f"mode={mode}")
-    f.orderBy(F.col("heat_rate").asc_nulls_last(), "plant_id").write.mode("overwrite").parquet(path)
-    back = spark.read.parquet(path)
+    back = sinks.publish(f, os.path.join(root, name, mode), sort_by=FLEET_ORDER)
     dup = back.groupBy("plant_id", "year").count().where(F.col("count") > 1).limit(1).count()
     if dup:
         raise ValueError("fleet has more than one row for a plant and year")
@@ -309,8 +307,8 @@ def plant_daily_costs(spark, data_dir, cfg: ModelConfig = DEFAULT, methods=(1, 2
 
 
 def must_run_blocks(spark, data_dir, cfg: ModelConfig = DEFAULT):
-    return Inputs(spark, data_dir, cfg).blocks.select("area", "date", "hour", "fuel", "capacity_mw",
-                                                       "marginal_cost")
+    return Inputs(spark, data_dir, cfg).observed_blocks.select("area", "date", "hour", "fuel", "capacity_mw",
+                                                                "marginal_cost")
 
 
 def residual_load(spark, data_dir, cfg: ModelConfig = DEFAULT):
@@ -322,10 +320,11 @@ def must_run_share_of_load(spark, data_dir, cfg: ModelConfig = DEFAULT):
     return reports.must_run_share_of_load(residual_load(spark, data_dir, cfg))
 
 
-def _stack(spark, inp: Inputs, methods, hours=None, fleet_df=None) -> DataFrame:
+def _stack(spark, inp: Inputs, methods, hours=None, fleet_df=None, priced=None) -> DataFrame:
     methods = check_methods(methods)
     hf = inp.hours_frame(hours) if hours is not None else None
-    return dispatch.merit_order_stack(priced_days(inp, methods, fleet_df), inp.blocks,
+    priced = priced_days(inp, methods, fleet_df, hours) if priced is None else priced
+    return dispatch.merit_order_stack(priced, inp.blocks,
                                       inp.scenarios(methods), inp.cfg, hf)
 
 
@@ -342,8 +341,7 @@ def write_stack_snapshots(spark, data_dir, cfg: ModelConfig = DEFAULT, hours=Non
     root = output_dir(spark, out_dir)
     if root is None:
         return st
-    path = sinks.write_stack_snapshots(st, os.path.join(root, "snapshots"))
-    return spark.read.parquet(path).select(*dispatch.STACK_COLUMNS)
+    return sinks.publish_stack_snapshots(st.select(*dispatch.STACK_COLUMNS), os.path.join(root, "snapshots"))
 
 
 def supply_curve_steps(spark, data_dir, cfg: ModelConfig = DEFAULT, hours=None, methods=(2,)):
@@ -352,17 +350,21 @@ def supply_curve_steps(spark, data_dir, cfg: ModelConfig = DEFAULT, hours=None,
     return dispatch.supply_curve_steps(_stack(spark, inp, methods, hours))
 
 
-def priced_days(inp: Inputs, methods, fleet_df=None) -> DataFrame:
-    """Priced plant-days, computed once and stored (the fleet too, unless given)."""
+def priced_days(inp: Inputs, methods, fleet_df=None, hours=None) -> DataFrame:
+    """Priced plant-days, computed once and stored (the fleet too, unless given).
+
+    With ``hours`` only their dates are priced.
+    """
     fl = materialize(inp.fleet()) if fleet_df is None else fleet_df
-    return materialize(inp.priced(methods, fl))
+    return materialize(inp.priced(methods, fl, None if hours is None else [d for d, _ in hours]))
 
 
-def compute_results(spark, inp: Inputs, methods=(2,), hours=None, fleet_df=None) -> DataFrame:
+def compute_results(spark, inp: Inputs, methods=(2,), hours=None, fleet_df=None, priced=None) -> DataFrame:
     """Marginal results for the given methods, optionally for listed hours."""
     methods = check_methods(methods)
     hf = inp.hours_frame(hours) if hours is not None else None
-    return dispatch.hourly_marginal_generators(priced_days(inp, methods, fleet_df), inp.blocks,
+    priced = priced_days(inp, methods, fleet_df, hours) if priced is None else priced
+    return dispatch.hourly_marginal_generators(priced, inp.blocks,
                                                inp.load, inp.scenarios(methods), inp.cfg, hf)
 
 
@@ -375,11 +377,15 @@ def hourly_marginal_generators(spark, data_dir, cfg: ModelConfig = DEFAULT, meth
     root = output_dir(spark, out_dir)
     if root is None:
         return res
-    path = sinks.write_results(res, root, run_name)
-    back = spark.read.parquet(path).select(*dispatch.RESULT_COLUMNS)
+    return _published_results(res, root, run_name)
+
+
+def _published_results(res: DataFrame, root: str, run_name: str) -> DataFrame:
+    """Publish results, and beside them the same rows as CSV in the saved layout."""
+    back = sinks.publish_results(res, root, run_name)
     layout = os.path.join(root, "results_layout", run_name)
-    back.select("scenario", *[F.col(c).alias(h) for c, h in sinks.RESULT_LAYOUT]) \
-        .write.mode("overwrite").partitionBy("scenario").option("header", True).csv(layout)
+    back.select("scenario", "area", *[F.col(c).alias(h) for c, h in sinks.RESULT_LAYOUT]) \
+        .write.mode("overwrite").partitionBy("scenario", "area").option("header", True).csv(layout)
     return back
 
 
@@ -392,9 +398,7 @@ def single_area_marginal_run(spark, data_dir, cfg: ModelConfig = DEFAULT, area:
     root = output_dir(spark, out_dir)
     fl = inp.fleet().where(F.col("ba_code") == area)
     if root is not None:
-        path = os.path.join(root, run_name, "fleet")
-        fl.orderBy(F.col("heat_rate").asc_nulls_last(), "plant_id").write.mode("overwrite").parquet(path)
-        fl = spark.read.parquet(path)
+        fl = sinks.publish(fl, os.path.join(root, run_name, "fleet"), sort_by=FLEET_ORDER)
     load = inp.load.where(F.col("area") == area)
     methods = (method,)
     res = dispatch.hourly_marginal_generators(priced_days(inp, methods, fl), inp.blocks, load,
@@ -402,9 +406,8 @@ def single_area_marginal_run(spark, data_dir, cfg: ModelConfig = DEFAULT, area:
     if root is None:
         return res
     snaps = _stack(spark, inp, methods, default_snapshot_hours(cfg.year), fleet_df=fl)
-    sinks.write_stack_snapshots(snaps.where(F.col("area") == area), os.path.join(root, run_name))
-    path = sinks.write_results(res, os.path.join(root, run_name), run_name)
-    back = spark.read.parquet(path).select(*dispatch.RESULT_COLUMNS)
+    sinks.publish_stack_snapshots(snaps.where(F.col("area") == area), os.path.join(root, run_name))
+    back = sinks.publish_results(res, os.path.join(root, run_name), run_name)
     sinks.write_result_layout(back, os.path.join(root, run_name, "result_file"))
     return back
 
@@ -424,11 +427,11 @@ def compare_dates(spark, data_dir, cfg: ModelConfig = DEFAULT, method: int = 2,
 
 def _compare(spark, data_dir, cfg, methods, hours, out_dir, name, mode="monitored"):
     inp = Inputs(spark, data_dir, cfg)
-    fl = inp.fleet(mode)
-    res = compute_results(spark, inp, methods, hours, fleet_df=fl).select(*dispatch.RESULT_COLUMNS)
+    priced = priced_days(inp, methods, inp.fleet(mode), hours)
+    res = compute_results(spark, inp, methods, hours, priced=priced).select(*dispatch.RESULT_COLUMNS)
     root = output_dir(spark, out_dir)
     if root is not None:
-        sinks.write_stack_snapshots(_stack(spark, inp, methods, hours, fleet_df=fl),
+        sinks.publish_stack_snapshots(_stack(spark, inp, methods, hours, priced=priced),
                                     os.path.join(root, name, f"hr_mode={mode}"))
     return res
 
@@ -451,7 +454,58 @@ def _results(spark, data_dir, cfg, methods=(2,)):
 
 
 def method_disagreement(spark, data_dir, cfg: ModelConfig = DEFAULT):
-    return reports.method_disagreement(_results(spark, data_dir, cfg, (1, 2, 3)))
+    results = compute_results(spark, Inputs(spark, data_dir, cfg), (1, 2, 3))
+    return reports.method_disagreement(results)
+
+
+def hours_between(start: tuple[dt.date, int], end: tuple[dt.date, int]) -> list[tuple[dt.date, int]]:
+    """Every (date, hour ending) from start to end, both included; each day has hours 1 to 24."""
+    for _, hour in (start, end):
+        if not 1 <= hour <= 24:
+            raise ValueError(f"hour {hour} is not an hour ending from 1 to 24")
+    if end[0] < start[0]:
+        raise ValueError("the end date lies before the start date")
+    days = [start[0] + dt.timedelta(d) for d in range((end[0] - start[0]).days + 1)]
+    return [(d, h) for d in days for h in range(1, 25) if start <= (d, h) <= end]
+
+
+def date_range_marginal_run(spark, data_dir, cfg: ModelConfig = DEFAULT, start=None, end=None,
+                            method: int = 2, save_hours=None, run_name: str = "date_range", out_dir=None):
+    """Marginal results of every area for each hour from ``start`` to ``end``.
+
+    Both are a (date, hour ending) of the model year. The full stack is saved for those of ``save_hours``
+    that lie inside the range.
+    """
+    methods = check_methods(method)
+    start = start or (dt.date(cfg.year, 2, 28), 23)
+    end = end or (dt.date(cfg.year, 3, 1), 2)
+    hours = hours_between(start, end)
+    if start[0].year != cfg.year or end[0].year != cfg.year:
+        raise ValueError(f"the range must lie in {cfg.year}")
+    saved = [h for h in (save_hours or [(dt.date(cfg.year, 8, 15), 18)]) if h in set(hours)]
+    inp = Inputs(spark, data_dir, cfg)
+    priced = priced_days(inp, methods, hours=hours or [start])
+    res = compute_results(spark, inp, methods, hours, priced=priced).select(*dispatch.RESULT_COLUMNS)
+    root = output_dir(spark, out_dir)
+    if root is None:
+        return res
+    if saved:
+        sinks.publish_stack_snapshots(_stack(spark, inp, methods, saved, priced=priced), os.path.join(root, run_name))
+    return _published_results(res, root, run_name)
+
+
+def marginal_results_by_scenario_delta(spark, data_dir, cfg: ModelConfig = DEFAULT, base: int = 2, other: int = 3):
+    """Where, and by how much, the gas price assumption moves the marginal unit."""
+    results = compute_results(spark, Inputs(spark, data_dir, cfg), tuple(sorted({base, other})))
+    return reports.scenario_delta(results, base, other)
+
+
+def stack_depth_at_margin(spark, data_dir, cfg: ModelConfig = DEFAULT, methods=(2,), band: float = 5.0):
+    """Capacity priced just above the marginal unit, per area and month."""
+    inp = Inputs(spark, data_dir, cfg)
+    priced = priced_days(inp, methods)
+    results = materialize(compute_results(spark, inp, methods, priced=priced))
+    return reports.stack_depth(results, _stack(spark, inp, methods, priced=priced), band, cfg)
 
 
 # ---------------------------------------------------------------------------

@@ -145,7 +145,8 @@ class Inputs:
 
     @cached_property
     def imputed(self) -> DataFrame:
-        return receipts.impute_receipt_costs(self.regional, self.tiers)
+        # Stored first: three joins read the means, and each would scan the receipts again.
+        return receipts.impute_receipt_costs(self.regional, materialize(self.tiers))
 
     @cached_property
     def plant_prices(self) -> DataFrame:
@@ -165,20 +166,21 @@ class Inputs:
         f = self.fleet() if fleet_df is None else fleet_df
         return fleet.assign_gas_hub(f, self.state_hubs, self.hub_names)
 
-    def use_fleet(self, fleet_df: DataFrame, mode: str = "monitored") -> None:
-        """Use an already built (for example written and re-read) fleet."""
-        self._fleet[mode] = fleet_df
-
     # Dispatch ----------------------------------------------------------------
-    def priced(self, methods=(2,), fleet_df: DataFrame | None = None) -> DataFrame:
+    def priced(self, methods=(2,), fleet_df: DataFrame | None = None, dates=None) -> DataFrame:
         f = self.fleet() if fleet_df is None else fleet_df
-        return costs.priced_plant_days(f, self.plant_hubs(f), self.hub_long, self.benchmark,
-                                       self.monthly_price, self.plant_prices, methods, self.cfg)
+        return costs.priced_plant_days(f, self.state_hubs, self.hub_long, self.benchmark,
+                                       self.monthly_price, self.plant_prices, methods, self.cfg, dates)
+
+    @cached_property
+    def observed_blocks(self) -> DataFrame:
+        """Must-run blocks of every date observed."""
+        return dispatch.must_run_blocks(self.generation, self.cfg)
 
     @cached_property
     def blocks(self) -> DataFrame:
-        year = self.cfg.year
-        return dispatch.must_run_blocks(self.generation, self.cfg).where(F.year("date") == year)
+        """Must-run blocks of the model year, for dispatch."""
+        return self.observed_blocks.where(F.year("date") == self.cfg.year)
 
     def scenarios(self, methods) -> tuple:
         """The validated pricing methods that label the scenarios of a run."""

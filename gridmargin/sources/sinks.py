@@ -1,17 +1,22 @@
 """Writers and readers of model outputs.
 
-All writes run on the executors (``DataFrameWriter``), overwrite their
-target so that a rerun replaces rather than appends, and partition by the
-columns a reader filters on.
+All writes run on the executors (``DataFrameWriter``) and partition by the
+columns a reader filters on.  A published table gets a new folder for each
+run, and the file ``CURRENT`` beside them names the newest complete one.
+A rerun therefore neither disturbs readers of an earlier result nor loses it
+when it stops midway.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmargin.sources import fs
+
 # Saved result layout of the historical model, in its column order.  One
 # header is misspelled there ("emisisons") and readers must accept it.
 RESULT_LAYOUT = (
@@ -35,7 +40,10 @@ def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet",
                 sort_by=None) -> str:
     """Overwrite ``path`` with ``df``; returns the path."""
     if sort_by:
-        df = df.orderBy(*sort_by)
+        df = df.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by])
+    elif partition_by:
+        # Rows of a partition meet in few tasks, which writes few files; large partitions are split.
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -46,13 +54,23 @@ def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet",
     return path
 
 
-def write_results(results: DataFrame, out_dir: str, run_name: str) -> str:
-    """Write marginal results under ``out_dir/results/<run_name>``, by scenario.
+def publish(df: DataFrame, path: str, partition_by=(), sort_by=None) -> DataFrame:
+    """Write ``df`` to a new run folder under ``path``, make it the current one, and read it back."""
+    spark, run = df.sparkSession, f"run-{uuid.uuid4().hex}"
+    write_table(df, os.path.join(path, run), partition_by=partition_by, sort_by=sort_by)
+    fs.write_text(spark, os.path.join(path, "CURRENT"), run)
+    return spark.read.schema(df.schema).parquet(os.path.join(path, run)).select(*df.columns)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete run of a published table."""
+    run = spark.read.text(os.path.join(path, "CURRENT")).first()[0]
+    return spark.read.parquet(os.path.join(path, run))
+
 
-    Overwrite mode makes a rerun of the same run name replace it.
-    """
-    path = os.path.join(out_dir, "results", run_name)
-    return write_table(results, path, partition_by=("scenario",))
+def publish_results(results: DataFrame, out_dir: str, run_name: str) -> DataFrame:
+    """Publish marginal results under ``out_dir/results/<run_name>``, by scenario and area."""
+    return publish(results, os.path.join(out_dir, "results", run_name), ("scenario", "area"))
 
 
 def write_result_layout(results: DataFrame, path: str) -> str:
@@ -80,7 +98,6 @@ def read_result_layout(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("date", F.make_date("year", "month", "day"))
 
 
-def write_stack_snapshots(stack: DataFrame, out_dir: str) -> str:
+def publish_stack_snapshots(stack: DataFrame, out_dir: str) -> DataFrame:
     """One output folder per scenario, area, date and hour."""
-    path = os.path.join(out_dir, "stacks")
-    return write_table(stack, path, partition_by=("scenario", "area", "date", "hour"))
+    return publish(stack, os.path.join(out_dir, "stacks"), ("scenario", "area", "date", "hour"))

@@ -29,7 +29,7 @@ def test_heat_rate_diff_summary_matches_pandas(spark, small_dir):
     got = jobs.heat_rate_diff_summary(spark, small_dir).toPandas().set_index("ba_code").sort_index()
     g = diff.groupby("ba_code")["hr_diff"]
     want = pd.DataFrame({"n": g.count(), "mean": g.mean(), "stddev": g.std(ddof=1), "min": g.min(),
-                         "q25": g.quantile(0.25), "median": g.median(), "q75": g.quantile(0.75),
+                         "p25": g.quantile(0.25), "p50": g.median(), "p75": g.quantile(0.75),
                          "max": g.max()}).sort_index()
     assert list(got.index) == list(want.index)
     for c in want.columns:
@@ -70,7 +70,7 @@ def test_approx_quantiles_close_to_exact(spark, small_dir, results):
         vals = np.sort(r[(r.area == row.area) & (r.month == row.month)]["co2_rate"].to_numpy())
         if len(vals) == 0:
             continue
-        for col, q in (("q25", 0.25), ("median", 0.5), ("q75", 0.75)):
+        for col, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
             if col in got.columns and row[col] is not None:
                 # Greenwald-Khanna accuracy 1e-4: rank error below 1% of n.
                 rank = np.searchsorted(vals, row[col], side="right")
