@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from gridmargin.llm.storage import stored
 
 
+#: Links are few beside the documents, so each step writes no more pieces than they need.
+_ROWS_EACH = 500_000
+
+
 def _lowest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("lowest"))
 
@@ -21,6 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     now, before = stored(ordered.distinct()), None
+    parts = 1 + now.count() // _ROWS_EACH
     while True:
         mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 2**40)).first()
         if mark == before:
@@ -30,9 +35,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = mark
         both = now.union(now.select("b", "a"))
         near = _lowest(both).select("a", F.least("a", "lowest").alias("lowest"))
-        large = both.join(near, "a").where("b > a").select(F.col("b").alias("a"), F.col("lowest").alias("b")).distinct()
+        large = both.join(near, "a").where("b > a").select(F.col("b").alias("a"), F.col("lowest").alias("b"))
+        large = large.distinct().coalesce(parts)
         small = large.join(_lowest(large), "a")
         now = stored(
             small.select(F.col("b").alias("a"), F.col("lowest").alias("b")).where("a <> b")
-            .union(small.select("a", "lowest")).distinct()
+            .union(small.select("a", "lowest")).distinct().coalesce(parts)
         )

@@ -72,22 +72,31 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ).groupBy("doc_id", "item_id", "asked", "asked_raw").agg(F.collect_set("shift").alias("shifts"))
     held = _with_words(_joined(texts, stored(both), "doc_id"), "words", "raw")
 
-    def agreeing(shift: Column) -> Column:
-        """Places of the item whose template word stands at this shift in the document."""
-        def agrees(i: Column) -> Column:
-            here = F.when(i + shift >= 0, F.get("words", i + shift))
-            return F.coalesce(here == F.get("asked", i), F.lit(False))
-        return F.filter(F.sequence(F.lit(0), F.size("asked") - 1), agrees)
-
-    def fillers(shift: Column) -> Column:
-        slots = F.filter(agreeing(shift), lambda i: F.get("asked", i).isin(_NUMBER, _NAME, _UNIT))
-        return F.transform(slots, lambda i: F.struct(F.get("asked_raw", i).alias("a"), F.get("raw", i + shift).alias("b")))
-
-    compared = held.select(
-        "doc_id", "item_id",
-        (F.size(F.array_distinct(F.flatten(F.transform("shifts", agreeing)))) / F.size("asked")).alias("share"),
-        F.array_distinct(F.flatten(F.transform("shifts", fillers))).alias("pairs"),
-    )
+    def compare(doc: Column) -> Column:
+        """Share of the item's words that agree at any shift, and the fillers that meet in placeholders."""
+
+        def agreeing(shift: Column) -> Column:
+            def agrees(i: Column) -> Column:
+                here = F.when(i + shift >= 0, F.get(doc["words"], i + shift))
+                return F.coalesce(here == F.get("asked", i), F.lit(False))
+
+            return F.filter(F.sequence(F.lit(0), F.size("asked") - 1), agrees)
+
+        def fillers(shift: Column) -> Column:
+            slots = F.filter(agreeing(shift), lambda i: F.get("asked", i).isin(_NUMBER, _NAME, _UNIT))
+            return F.transform(
+                slots, lambda i: F.struct(F.get("asked_raw", i).alias("a"), F.get(doc["raw"], i + shift).alias("b"))
+            )
+
+        agreed = F.array_distinct(F.flatten(F.transform("shifts", agreeing)))
+        return F.struct(
+            (F.size(agreed) / F.size("asked")).alias("share"),
+            F.array_distinct(F.flatten(F.transform("shifts", fillers))).alias("pairs"),
+        )
+
+    # As the element of an array, a document's words are split once, not once for each word compared.
+    both_texts = F.array(F.struct("words", "raw"))
+    compared = held.select("doc_id", "item_id", F.inline(F.transform(both_texts, compare)))
     pairs = F.size("pairs")
     consistent = (F.size(F.array_distinct("pairs.a")) == pairs) & (F.size(F.array_distinct("pairs.b")) == pairs)
     found = compared.where((F.col("share") >= LEAST_SHARE) & consistent)

@@ -183,7 +183,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         placed = placed.join(main, "leader")
         visits = placed.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         more = stored(_links(placed.unionByName(visits).drop("blocks", "main"), texts))
-        components = stored(connected_components(links.union(more)))
+        known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        components = stored(connected_components(known.union(more)))
 
     first = sets.select("size", "key", F.col("id").alias("first"))
     named = first.join(components, first["first"] == components["id"], "left").select(
