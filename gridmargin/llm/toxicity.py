@@ -74,7 +74,13 @@ class SentenceModel:
 
 
 def fit_sentences(
-    texts: list[str], labels: np.ndarray, least_docs: int = 3, most_words: int = 4096, least_tie: float = 2.5, penalty: float = 1.0, steps: int = 400
+    texts: list[str],
+    labels: np.ndarray,
+    least_docs: int = 3,
+    most_words: int = 4096,
+    least_tie: float = 2.5,
+    penalty: float = 1.0,
+    steps: int = 400,
 ) -> SentenceModel:
     """Fit word weights to document labels.
 
