@@ -2,10 +2,11 @@
 
 Every run of 20 consecutive words is an edge of the graph. Consecutive edges of a document that share
 their anchor, the six-word run with the smallest hash inside them, form one path. Only paths are shuffled,
-about one for eight words. Equal edges have equal anchors, so all copies of an edge meet in the rows of
-one anchor. These arrive in order of document and position. A path that repeats as a whole stays one piece;
-where paths branch, they are compared edge by edge. Each edge that has an earlier source is a repeat, and
-joining these back to the documents by their source coordinates gives the spans to remove.
+about one for eight words. Equal edges have equal anchors, so all copies of an edge lie in the rows of one
+anchor. Tasks take ranges of anchor, document and position, so an anchor of any size is shared by many tasks,
+each of which compares its own paths edge by edge. Edges that a task sees for the first time, of an anchor
+that may go on in other tasks, are compared once more across tasks. Each edge that has an earlier source is a
+repeat, and joining these back to the documents by their source coordinates gives the spans to remove.
 
 Words are runs of characters other than ASCII white space, taken unchanged. An edge is repeated if the
 same 20 words start earlier: in a document with a smaller id, or in the same one further ahead. Null and
@@ -22,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gridmargin.llm.words import mix, window_hashes, word_hashes
 
@@ -29,6 +31,7 @@ EDGE, ANCHOR = 20, 6
 #: Low bits that carry a run's place, so that the leftmost of equal runs is the anchor.
 _PLACE = np.uint64((1 << 24) - 1)
 _PATHS = "anchor long, doc long, start long, edges binary"
+_SPANS = "key long, repeats boolean, doc long, start long, end long"
 
 
 def _lowest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
@@ -75,13 +78,22 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _spans(keys: np.ndarray, repeats: bool, docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), repeats)), pa.array(docs), pa.array(starts), pa.array(ends)],
+        names=["key", "repeats", "doc", "start", "end"],
+    )
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of words covered by edges seen before; paths come sorted by anchor, document and start.
 
-    Between batches, only the distinct edges of the anchor in progress are kept.
+    Edges new to this task are returned too, by their key, if their anchor is the task's first or last one:
+    only those can have paths in other tasks. Between batches, only the distinct edges of the anchor in
+    progress are kept.
     """
     seen = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    open_anchor = None
+    open_anchor = first_anchor = None
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -89,11 +101,13 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = batch.column(3)
         offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1] // 4
         data = np.frombuffer(packed.buffers()[2], np.uint32) if offsets[-1] else np.zeros(0, np.uint32)
+        if first_anchor is None:
+            first_anchor = anchor[0]
         same = anchor[1:] == anchor[:-1]
         shared = np.append(False, same) | np.append(same, False)
         if anchor[0] == open_anchor:
             shared |= anchor == open_anchor
-        shared |= anchor == anchor[-1]
+        shared |= (anchor == anchor[-1]) | (anchor == first_anchor)
         rows = np.flatnonzero(shared)
         sizes = offsets[rows + 1] - offsets[rows]
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -101,6 +115,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = mix(np.repeat(anchor[rows], sizes).view(np.uint64) + mix(edges))
         docs, starts = np.repeat(doc[rows], sizes), np.repeat(start[rows], sizes) + place
         if anchor[0] != open_anchor:
+            if open_anchor == first_anchor and len(seen[0]):
+                yield _spans(seen[0], False, seen[1], seen[2], seen[2] + EDGE)
             seen = tuple(s[:0] for s in seen)
         old = len(seen[0])
         keys, docs, starts = (np.concatenate(p) for p in zip(seen, (keys, docs, starts), strict=True))
@@ -110,17 +126,22 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
         repeat = (docs[source] != docs) | (starts[source] != starts)
         open_anchor = anchor[-1]
-        of_last = np.append(np.full(old, anchor[0] == open_anchor), np.repeat(anchor[rows], sizes) == open_anchor)
-        kept = of_last & (source == np.arange(len(keys)))
+        owner = np.append(np.full(old, anchor[0]), np.repeat(anchor[rows], sizes))
+        new = source == np.arange(len(keys))
+        ended = new & (owner == first_anchor) & (owner != open_anchor)
+        if ended.any():
+            yield _spans(keys[ended], False, docs[ended], starts[ended], starts[ended] + EDGE)
+        kept = new & (owner == open_anchor)
         seen = (keys[kept], docs[kept], starts[kept])
         hit = np.flatnonzero(repeat[old:]) + old
         if len(hit):
             d, s = docs[hit], starts[hit]
             first = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (s[1:] != s[:-1] + 1)))
             last = np.append(first[1:], len(hit)) - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(d[first]), pa.array(s[first]), pa.array(s[last] + EDGE)], names=["doc", "start", "end"]
-            )
+            spread = mix(d[first].view(np.uint64) + mix(s[first].view(np.uint64)))
+            yield _spans(spread, True, d[first], s[first], s[last] + EDGE)
+    if len(seen[0]):
+        yield _spans(seen[0], False, seen[1], seen[2], seen[2] + EDGE)
 
 
 def _without(text: str | None, spans: np.ndarray | None) -> tuple[int, int, str]:
@@ -138,9 +159,13 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and the remaining text (words joined by one space) of every row."""
     named = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
     paths = named.where("doc is not null and text is not null").mapInArrow(_paths, _PATHS)
-    by_anchor = paths.repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
-    spans = by_anchor.mapInArrow(_repeats, "doc long, start long, end long").distinct()
-    covered = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    order = ["anchor", "doc", "start"]
+    found = paths.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_repeats, _SPANS)
+    # A task returns each new edge once, so a key has no more rows here than there are tasks.
+    source = F.struct("doc", "start")
+    earliest = F.min(F.when(~F.col("repeats"), source)).over(Window.partitionBy("key"))
+    spans = found.withColumn("earliest", earliest).where(F.col("repeats") | (source > F.col("earliest")))
+    covered = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
