@@ -11,7 +11,8 @@ Jaccard similarity of 0.75 or more.
    whole signatures are counted, and pairs with enough of them are confirmed on full sets. Pairs that are
    already connected are skipped, so a group yields at most one link per member.
 4. Large groups are split into blocks. Members outside the group's main component then visit the other
-   blocks, so no link between blocks is lost.
+   blocks, so no link between blocks is lost. They come in parties no larger than a block, so what a task
+   holds at once stays bounded however large the group is.
 
 Null and empty texts have an empty set and are linked with nothing; so are rows without an id. Repeated
 rows are one document.
@@ -24,7 +25,7 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -179,10 +180,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     if split.limit(1).count():
         placed = split.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         counted = placed.groupBy("leader", "component").count()
-        main = counted.groupBy("leader").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-        placed = placed.join(main, "leader")
-        visits = placed.where("component <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        more = stored(_links(placed.unionByName(visits).drop("blocks", "main"), texts))
+        main = counted.groupBy("leader").agg(
+            F.max_by("component", F.struct("count", "component")).alias("main"),
+            F.ceil((F.sum("count") - F.max("count")) / _BLOCK).alias("parties"),
+        )
+        placed = placed.join(main.where("parties > 0"), "leader")
+
+        def each(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+        hosts = placed.withColumn("party", each("parties"))
+        visits = placed.where("component <> main").withColumn("party", F.pmod(F.xxhash64("id"), "parties"))
+        met = hosts.unionByName(visits.withColumn("block", each("blocks")))
+        block = (F.col("block") + F.col("blocks") * F.col("party")).alias("block")
+        more = stored(_links(met.select("leader", block, "id", "component", "signature"), texts))
         known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
         components = stored(connected_components(known.union(more)))
 
