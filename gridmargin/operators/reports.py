@@ -178,6 +178,22 @@ def scenario_delta(results: DataFrame, base: int, other: int) -> DataFrame:
         ((F.col("status") == "ok") & ~same).alias("moved"))
 
 
+def avoided_emissions(results: DataFrame, blocks: DataFrame, cfg: ModelConfig = DEFAULT) -> DataFrame:
+    """Emissions that each non-fossil source avoided, valued at the hour's marginal rates, per area and month.
+
+    Hours without a marginal unit or without all three of its rates are left out.  Storage that charges has
+    negative output and lowers its sums.
+    """
+    rates = ["co2_rate", "nox_rate", "so2_rate"]
+    valued = _ok(results).dropna(subset=rates).select("scenario", "area", "date", "hour", *rates)
+    output = blocks.select("area", "date", "hour", F.col("fuel"), mw(F.col("capacity_mw"), cfg).alias("own"))
+    avoided = [F.sum(F.col("own").cast("double") * F.col(rate)).alias(f"{rate[:3]}_t") for rate in rates]
+    sums = (output.join(valued, ["area", "date", "hour"])
+            .groupBy("scenario", "area", F.month("date").alias("month"), "fuel")
+            .agg(F.count("*").alias("n_hours"), F.sum("own").cast("double").alias("mwh"), *avoided))
+    return sums.withColumn("co2_per_mwh", F.when(F.col("mwh") != 0, F.col("co2_t") / F.col("mwh")))
+
+
 def stack_depth(results: DataFrame, stack: DataFrame, band: float, cfg: ModelConfig = DEFAULT) -> DataFrame:
     """Capacity that ranks after the marginal block and costs at most ``band`` more, per area and month.
 

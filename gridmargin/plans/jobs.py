@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridmargin.config import DEFAULT, ModelConfig, check_methods
 from gridmargin.operators import dispatch, fleet, quality, receipts, reports
 from gridmargin.plans.model import Inputs, materialize, output_dir
-from gridmargin.sources import ingest, sinks
+from gridmargin.sources import ingest, sheets, sinks
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +109,16 @@ def ingest_gas_benchmark(spark, data_dir, cfg: ModelConfig = DEFAULT, out_dir=No
     return _publish(spark, inp.benchmark, out_dir, "benchmark_prices")
 
 
+def regional_receipts_from_sheets(spark, data_dir, region: str = DEFAULT.receipt_region):
+    """One region's fuel receipts, read from raw sheet exports."""
+    return sheets.regional_receipts(Inputs(spark, data_dir).raw("sheet_exports"), region)
+
+
+def market_prices_from_sheets(spark, data_dir, hours=tuple(range(1, 25))):
+    """Hourly market prices, read from raw sheet exports."""
+    return sheets.market_prices(Inputs(spark, data_dir).raw("sheet_exports"), hours)
+
+
 # ---------------------------------------------------------------------------
 # Receipt pricing
 
@@ -508,6 +518,12 @@ def stack_depth_at_margin(spark, data_dir, cfg: ModelConfig = DEFAULT, methods=(
     return reports.stack_depth(results, _stack(spark, inp, methods, priced=priced), band, cfg)
 
 
+def avoided_emissions_by_source(spark, data_dir, cfg: ModelConfig = DEFAULT, methods=(2,)):
+    """CO2, NOx and SO2 that wind, solar and other non-fossil output avoided, per area and month."""
+    inp = Inputs(spark, data_dir, cfg)
+    return reports.avoided_emissions(compute_results(spark, inp, methods), inp.blocks, cfg)
+
+
 # ---------------------------------------------------------------------------
 # Reports over results
 

@@ -64,6 +64,7 @@ SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
     + tuple((c, "double") for c in HOUR_COLUMNS),
     "state_hubs": (("state", "string"), ("hub", "string")),
     "benchmark_prices": (("date", "date"), ("price", "double")),
+    "sheet_exports": (("file", "string"), ("sheet", "string"), ("line_no", "bigint"), ("line", "string")),
     # hub_prices is wide with one column per hub; only its date is required.
     "hub_prices": (("date", "date"),),
 }
