@@ -172,24 +172,21 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-def codec_functions(spark: SparkSession, rank_file: str):
-    """Two column functions: text to packed ids, and packed ids to the text's bytes.
+def round_trip(spark: SparkSession, rank_file: str):
+    """Column function from text to its packed ids and the bytes that these ids decode to.
 
-    The vocabulary is read here, so the tasks need no access to the file. Its size is fixed.
+    The vocabulary is read here, so the tasks need no access to the file. Its size is fixed. Encoding and
+    decoding share one function, so each task holds the vocabulary once.
     """
     codec = spark.sparkContext.broadcast(BytePairCodec(read_ranks(rank_file)))
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series([codec.value.encode(t) for t in texts], dtype=object)
+            ids = pd.Series([codec.value.encode(t) for t in texts], dtype=object)
+            yield pd.DataFrame({"ids": ids, "decoded": pd.Series([codec.value.decode(i) for i in ids], dtype=object)})
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series([codec.value.decode(i) for i in ids], dtype=object)
-
-    return encode, decode
+    return code
 
 
 def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -198,9 +195,9 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
     Returns id_col, ids (binary), n_tokens and decoded (binary), one row per input row, repeated rows
     and null ids included. Other columns of the input are not used.
     """
-    encode, decode = codec_functions(docs.sparkSession, rank_file)
-    ids = docs.select(id_col, encode(F.coalesce(F.col(text_col), F.lit(""))).alias("ids"))
-    return ids.select(id_col, "ids", token_count("ids").alias("n_tokens"), decode("ids").alias("decoded"))
+    code = round_trip(docs.sparkSession, rank_file)
+    coded = docs.select(id_col, code(F.coalesce(F.col(text_col), F.lit(""))).alias("coded"))
+    return coded.select(id_col, "coded.ids", token_count("coded.ids").alias("n_tokens"), "coded.decoded")
 
 
 def token_count(ids: str | Column) -> Column:
