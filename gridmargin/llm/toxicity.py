@@ -73,6 +73,22 @@ class SentenceModel:
         return [data[edges[i] : edges[i + 1]].decode("utf-8", "replace").strip() for i in found]
 
 
+def _document_counts(texts: list[str], labels: np.ndarray, each: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words, how many texts hold each, and how many of those are toxic.
+
+    Texts are counted `each` at a time, so the memory follows the vocabulary and not the length of the texts.
+    """
+    parts = []
+    for i in range(0, len(texts), each):
+        held = [np.unique(sentence_words(t)[0]) for t in texts[i : i + each]]
+        words, back = np.unique(np.concatenate(held), return_inverse=True)
+        toxic = np.repeat(labels[i : i + each], [len(h) for h in held])
+        parts.append((words, np.bincount(back), np.bincount(back, toxic)))
+    words, back = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    count, toxic = (np.bincount(back, np.concatenate([p[k] for p in parts])) for k in (1, 2))
+    return words, count, toxic
+
+
 def fit_sentences(
     texts: list[str],
     labels: np.ndarray,
@@ -87,14 +103,10 @@ def fit_sentences(
     Words of at least `least_docs` documents compete; the `most_words` with the strongest tie to the
     label get a weight. A penalty holds back words that the labels do not need.
     """
-    bags = [np.unique(np.stack([s.astype(np.uint64), h]), axis=1) for h, s, _ in map(sentence_words, texts)]
-    per_doc = [np.unique(b[1]) for b in bags]
     positive = float(labels.sum())
     if not positive or positive == len(labels):
         return SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -8.0)
-    words, back = np.unique(np.concatenate(per_doc), return_inverse=True)
-    doc = np.repeat(np.arange(len(bags)), [len(p) for p in per_doc])
-    count, toxic = np.bincount(back), np.bincount(back, labels[doc])
+    words, count, toxic = _document_counts(texts, labels)
     expected = count * positive / len(labels)
     strength = np.where(count >= least_docs, (toxic - expected) / np.sqrt(expected), -np.inf)
     chosen = np.sort(np.argsort(-strength, kind="stable")[:most_words])
@@ -103,12 +115,14 @@ def fit_sentences(
         return SentenceModel(words, np.zeros(0), -8.0)
 
     rows, cols, owners, n = [], [], [], 0
-    for d, (sentence, hashes) in enumerate(bags):
+    for d, text in enumerate(texts):
+        hashes, sentence, _ = sentence_words(text)
         at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
         known = words[at] == hashes
-        which, inner = np.unique(sentence[known], return_inverse=True)
+        sentence, at = np.divmod(np.unique(sentence[known] * len(words) + at[known]), len(words))
+        which, inner = np.unique(sentence, return_inverse=True)
         rows.append(inner + n)
-        cols.append(at[known])
+        cols.append(at)
         owners.append(np.full(len(which), d))
         n += len(which)
     row, col, owner = map(np.concatenate, (rows, cols, owners))
@@ -116,7 +130,7 @@ def fit_sentences(
     mean, square = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for step in range(1, steps + 1):
         odds = base + np.bincount(row, weights[col], n)
-        none = np.bincount(owner, np.logaddexp(0, odds), len(bags))
+        none = np.bincount(owner, np.logaddexp(0, odds), len(texts))
         p = np.clip(-np.expm1(-none), 1e-9, 1)
         pull = np.where(labels > 0, -(1 - p) / p, 1.0)[owner] / (1 + np.exp(-odds))
         grad = np.append(np.bincount(col, pull[row], len(words)) + penalty * np.sign(weights), pull.sum())
