@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmargin.config import DEFAULT, ModelConfig, check_methods
-from gridmargin.operators import dispatch, fleet, quality, receipts, reports
+from gridmargin.operators import dispatch, fleet, output, quality, receipts, reports
 from gridmargin.plans.model import Inputs, materialize, output_dir
 from gridmargin.sources import ingest, sheets, sinks
 
@@ -518,6 +518,16 @@ def stack_depth_at_margin(spark, data_dir, cfg: ModelConfig = DEFAULT, methods=(
     return reports.stack_depth(results, _stack(spark, inp, methods, priced=priced), band, cfg)
 
 
+def plant_capacity_factor_from_stack(spark, data_dir, cfg: ModelConfig = DEFAULT, methods=(2,)):
+    """Hours, energy and capacity factor that the model gives each plant, beside its monitored output."""
+    inp = Inputs(spark, data_dir, cfg)
+    plants = materialize(inp.fleet())
+    priced = priced_days(inp, methods, plants)
+    results = materialize(compute_results(spark, inp, methods, priced=priced))
+    ran = output.plant_output(priced, inp.blocks, results, inp.scenarios(methods), cfg)
+    return output.capacity_factors(plants, ran, results, cfg)
+
+
 def avoided_emissions_by_source(spark, data_dir, cfg: ModelConfig = DEFAULT, methods=(2,)):
     """CO2, NOx and SO2 that wind, solar and other non-fossil output avoided, per area and month."""
     inp = Inputs(spark, data_dir, cfg)
