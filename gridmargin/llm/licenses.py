@@ -105,7 +105,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     looked_up = sorted({p.split()[-1] for p in NAMES} - {"by"} | {w for _, s, _ in STATEMENTS for w, _ in _rarest(s)})
-    possible = text.rlike(rf"(?i)\bcc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by|{'|'.join(looked_up)}")
+    possible = text.rlike(rf"(?i)(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by|{'|'.join(looked_up)}")
     none = F.array().cast("array<string>")
     words = F.when(possible, F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))).otherwise(none)
     split = docs.select(F.col(id_col), F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"), words.alias("words"))
