@@ -47,8 +47,8 @@ def text_paths(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor and start of each path of a text, and the hash of every edge in order."""
     words = word_hashes(text)
     if len(words) < EDGE:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-    edges = (window_hashes(words, EDGE) >> np.uint64(32)).astype(np.uint32)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    edges = window_hashes(words, EDGE)
     runs = window_hashes(words, ANCHOR)
     place = np.arange(len(runs), dtype=np.uint64) & _PLACE
     lowest = _lowest_in_reach((runs & ~_PLACE) | place, EDGE - ANCHOR + 1)
@@ -67,7 +67,7 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.concatenate([s for _, s, _ in found])
             count = [len(s) for _, s, _ in found]
             edges = np.concatenate([e for _, _, e in found])
-            offsets = np.append(np.repeat(first, count) + starts, len(edges)).astype(np.int32) * 4
+            offsets = np.append(np.repeat(first, count) + starts, len(edges)).astype(np.int32) * 8
             packed = pa.Array.from_buffers(
                 pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(edges)]
             )
@@ -99,8 +99,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         anchor, doc, start = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
         packed = batch.column(3)
-        offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1] // 4
-        data = np.frombuffer(packed.buffers()[2], np.uint32) if offsets[-1] else np.zeros(0, np.uint32)
+        offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1] // 8
+        data = np.frombuffer(packed.buffers()[2], np.uint64) if offsets[-1] else np.zeros(0, np.uint64)
         if first_anchor is None:
             first_anchor = anchor[0]
         same = anchor[1:] == anchor[:-1]
@@ -111,7 +111,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.flatnonzero(shared)
         sizes = offsets[rows + 1] - offsets[rows]
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        edges = data[np.repeat(offsets[rows], sizes) + place].astype(np.uint64)
+        edges = data[np.repeat(offsets[rows], sizes) + place]
         keys = mix(np.repeat(anchor[rows], sizes).view(np.uint64) + mix(edges))
         docs, starts = np.repeat(doc[rows], sizes), np.repeat(start[rows], sizes) + place
         if anchor[0] != open_anchor:
