@@ -91,7 +91,7 @@ def rule_spans(text: Column) -> dict[str, Column]:
 
 def proposed_spans(text: Column) -> dict[str, Column]:
     """Spans that may hold personal data, from generators that would rather propose too many."""
-    numbers = text.rlike("[0-9]{3}")
+    numbers = text.rlike("[0-9]")
     return {
         "address": _located(text, _SPELLED, text.rlike(r"(?i)@|\(at\)|\[at\]")),
         "number": F.concat(_located(text, _GROUPS, numbers), _located(text, _DIGITS, numbers)),
@@ -121,7 +121,7 @@ def _overlaps(span: Column, others: Column) -> Column:
 def fit_selector(docs: DataFrame) -> BoostedTrees:
     """Fit the trees to all proposals in `docs`, counted by feature pattern (at most 512 of them)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    spans = docs.where(text.rlike(r"[0-9]{3}|@|(?i)[(\[]at[)\]]")).select(
+    spans = docs.where(text.rlike(r"[0-9]|@|(?i)[(\[]at[)\]]")).select(
         F.concat(*rule_spans(text).values()).alias("rules"), F.concat(*proposed_spans(text).values()).alias("all")
     )
     one = spans.where(F.size("all") > 0).select(
