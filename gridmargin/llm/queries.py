@@ -16,8 +16,10 @@ from gridmargin.llm import (
     pages,
     personal_data,
     quality,
+    ranked_search,
     repeated_spans,
     toxicity,
+    url_rules,
 )
 from gridmargin.llm.samples import held_out
 
@@ -119,3 +121,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.find_benchmark_items(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
     )
+
+
+# Sites whose articles may enter the corpus, and parts of them that may not.
+SITE_RULES = (
+    url_rules.SiteRule("org", "/", "allow"),
+    url_rules.SiteRule("example.org", "/es/", "block"),
+    url_rules.SiteRule("example.org", "/en/1", "block"),
+    url_rules.SiteRule("com", "/fr/", "allow"),
+    url_rules.SiteRule("com", "/de/", "block"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every web page's address."""
+    return url_rules.judge_urls(_table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
