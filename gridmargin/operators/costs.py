@@ -31,14 +31,16 @@ def priced_plant_days(fleet: DataFrame, state_hubs: DataFrame, hub_long: DataFra
     Keeps the fleet columns the stack needs (area, capacity, rates, names).
     ``dates`` limits the work to listed days; the default is the whole year.
 
-    The price tables have at most a row per calendar day and hub, or per month,
-    whatever the number of plants.  They go to every task, so the plant-days,
-    the largest table here, are never shuffled for a price.
+    The fleet is small enough to sit in one partition, so it is dealt out by plant
+    before it grows to plant-days.  Daily prices have at most a row per calendar day
+    and hub, or per month, whatever the number of plants, and go to every task.  Only
+    method 1, whose prices are per plant, may shuffle plant-days.
     """
     methods = check_methods(methods)
     year = cfg.year
+    tasks = int(fleet.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     plants = (fleet.join(F.broadcast(state_hubs.select("state", "hub")), "state", "left")
-              .withColumnRenamed("ba_code", "area"))
+              .withColumnRenamed("ba_code", "area").repartition(tasks, "plant_id"))
     # Plant-day grain: each plant row is expanded in place to the dates of the year.
     calendar = year_calendar(year) if dates is None else F.array(*[F.lit(d) for d in sorted(set(dates))])
 

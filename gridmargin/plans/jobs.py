@@ -3,15 +3,14 @@
 Every job has the signature ``job(spark, data_dir, **params)``.  Jobs that
 publish a table write it to a new folder under ``output_dir(spark, out_dir)``
 and return the table read back, which also cuts the lineage of the plan that
-produced it.  When no output location is configured they
-return the lazily planned result instead.
+produced it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,6 @@ from gridmargin.operators import dispatch, fleet, output, quality, receipts, rep
 from gridmargin.plans.model import Inputs, materialize, output_dir
 from gridmargin.sources import ingest, sheets, sinks
 
-log = logging.getLogger(__name__)
-
 # Hours whose full stacks are saved by default: hours ending 4 and 18 on the
 # first day of January, April, July and October of the model year.
 def default_snapshot_hours(year: int = DEFAULT.year) -> list[tuple[dt.date, int]]:
@@ -32,18 +29,12 @@ def default_snapshot_hours(year: int = DEFAULT.year) -> list[tuple[dt.date, int]
 def _publish(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str,
              partition_by=(), sort_by=None) -> DataFrame:
     """Write ``df`` to ``<output>/<name>`` and return it read back."""
-    root = output_dir(spark, out_dir)
-    if root is None:
-        log.info("no output location configured; %s is not written", name)
-        return df
-    return sinks.publish(df, os.path.join(root, name), partition_by, sort_by)
+    return sinks.publish(df, os.path.join(output_dir(spark, out_dir), name), partition_by, sort_by)
 
 
 def _report(spark: SparkSession, name: str, counts: DataFrame, out_dir: str | None) -> None:
     """Write a small count report next to the job's output."""
-    root = output_dir(spark, out_dir)
-    if root is not None:
-        sinks.write_table(counts, os.path.join(root, "reports", name), fmt="json")
+    sinks.write_table(counts, os.path.join(output_dir(spark, out_dir), "reports", name), fmt="json")
 
 
 # ---------------------------------------------------------------------------
@@ -220,10 +211,7 @@ FLEET_ORDER = ("heat_rate", "plant_id")
 def _checked_fleet(spark, inp: Inputs, mode: str, out_dir, name: str = "fleet") -> DataFrame:
     """Build, validate (one row per plant and year) and publish the fleet."""
     f = inp.fleet(mode)
-    root = output_dir(spark, out_dir)
-    if root is None:
-        return f
-    back = sinks.publish(f, os.path.join(root, name, mode), sort_by=FLEET_ORDER)
+    back = sinks.publish(f, os.path.join(output_dir(spark, out_dir), name, mode), sort_by=FLEET_ORDER)
     dup = back.groupBy("plant_id", "year").count().where(F.col("count") > 1).limit(1).count()
     if dup:
         raise ValueError("fleet has more than one row for a plant and year")
@@ -300,10 +288,8 @@ def validate_hourly_load(spark, data_dir, cfg: ModelConfig = DEFAULT, out_dir=No
     inp = Inputs(spark, data_dir, cfg)
     findings = quality.validate_hourly_load(inp.raw("hourly_load"), cfg.year)
     out = _publish(spark, findings, out_dir, "load_findings")
-    root = output_dir(spark, out_dir)
-    if root is not None:
-        flagged = out.select("area", "date").distinct()
-        sinks.write_table(flagged, os.path.join(root, "load_quarantine"))
+    flagged = out.select("area", "date").distinct()
+    sinks.write_table(flagged, os.path.join(output_dir(spark, out_dir), "load_quarantine"))
     return out
 
 
@@ -348,10 +334,8 @@ def write_stack_snapshots(spark, data_dir, cfg: ModelConfig = DEFAULT, hours=Non
     inp = Inputs(spark, data_dir, cfg)
     hours = default_snapshot_hours(cfg.year) if hours is None else hours
     st = _stack(spark, inp, methods, hours)
-    root = output_dir(spark, out_dir)
-    if root is None:
-        return st
-    return sinks.publish_stack_snapshots(st.select(*dispatch.STACK_COLUMNS), os.path.join(root, "snapshots"))
+    return sinks.publish_stack_snapshots(st.select(*dispatch.STACK_COLUMNS),
+                                         os.path.join(output_dir(spark, out_dir), "snapshots"))
 
 
 def supply_curve_steps(spark, data_dir, cfg: ModelConfig = DEFAULT, hours=None, methods=(2,)):
@@ -384,18 +368,13 @@ def hourly_marginal_generators(spark, data_dir, cfg: ModelConfig = DEFAULT, meth
     inp = Inputs(spark, data_dir, cfg)
     fl = _checked_fleet(spark, inp, "monitored", out_dir)
     res = compute_results(spark, inp, methods, fleet_df=fl).select(*dispatch.RESULT_COLUMNS)
-    root = output_dir(spark, out_dir)
-    if root is None:
-        return res
-    return _published_results(res, root, run_name)
+    return _published_results(res, output_dir(spark, out_dir), run_name)
 
 
 def _published_results(res: DataFrame, root: str, run_name: str) -> DataFrame:
     """Publish results, and beside them the same rows as CSV in the saved layout."""
     back = sinks.publish_results(res, root, run_name)
-    layout = os.path.join(root, "results_layout", run_name)
-    back.select("scenario", "area", *[F.col(c).alias(h) for c, h in sinks.RESULT_LAYOUT]) \
-        .write.mode("overwrite").partitionBy("scenario", "area").option("header", True).csv(layout)
+    sinks.write_result_layout(back, os.path.join(root, "results_layout", run_name))
     return back
 
 
@@ -406,15 +385,12 @@ def single_area_marginal_run(spark, data_dir, cfg: ModelConfig = DEFAULT, area:
     check_methods(method)
     inp = Inputs(spark, data_dir, cfg)
     root = output_dir(spark, out_dir)
-    fl = inp.fleet().where(F.col("ba_code") == area)
-    if root is not None:
-        fl = sinks.publish(fl, os.path.join(root, run_name, "fleet"), sort_by=FLEET_ORDER)
+    fl = sinks.publish(inp.fleet().where(F.col("ba_code") == area), os.path.join(root, run_name, "fleet"),
+                       sort_by=FLEET_ORDER)
     load = inp.load.where(F.col("area") == area)
     methods = (method,)
     res = dispatch.hourly_marginal_generators(priced_days(inp, methods, fl), inp.blocks, load,
                                               inp.scenarios(methods), cfg).select(*dispatch.RESULT_COLUMNS)
-    if root is None:
-        return res
     snaps = _stack(spark, inp, methods, default_snapshot_hours(cfg.year), fleet_df=fl)
     sinks.publish_stack_snapshots(snaps.where(F.col("area") == area), os.path.join(root, run_name))
     back = sinks.publish_results(res, os.path.join(root, run_name), run_name)
@@ -439,10 +415,8 @@ def _compare(spark, data_dir, cfg, methods, hours, out_dir, name, mode="monitore
     inp = Inputs(spark, data_dir, cfg)
     priced = priced_days(inp, methods, inp.fleet(mode), hours)
     res = compute_results(spark, inp, methods, hours, priced=priced).select(*dispatch.RESULT_COLUMNS)
-    root = output_dir(spark, out_dir)
-    if root is not None:
-        sinks.publish_stack_snapshots(_stack(spark, inp, methods, hours, priced=priced),
-                                    os.path.join(root, name, f"hr_mode={mode}"))
+    sinks.publish_stack_snapshots(_stack(spark, inp, methods, hours, priced=priced),
+                                  os.path.join(output_dir(spark, out_dir), name, f"hr_mode={mode}"))
     return res
 
 
@@ -497,8 +471,6 @@ def date_range_marginal_run(spark, data_dir, cfg: ModelConfig = DEFAULT, start=N
     priced = priced_days(inp, methods, hours=hours or [start])
     res = compute_results(spark, inp, methods, hours, priced=priced).select(*dispatch.RESULT_COLUMNS)
     root = output_dir(spark, out_dir)
-    if root is None:
-        return res
     if saved:
         sinks.publish_stack_snapshots(_stack(spark, inp, methods, saved, priced=priced), os.path.join(root, run_name))
     return _published_results(res, root, run_name)
@@ -591,15 +563,13 @@ def unpriced_capacity_report(spark, data_dir, cfg: ModelConfig = DEFAULT, method
 
 def reload_marginal_results(spark, data_dir, cfg: ModelConfig = DEFAULT, method: int = 2,
                             saved_path: str | None = None, out_dir=None):
-    """Reload results saved in the historical result layout and add the month.
+    """Results reloaded from the historical result layout, with each row's area and pricing method.
 
     With ``saved_path`` an existing file is read; otherwise the job first saves
     the run of ``method`` in that layout and reloads it.
     """
     if saved_path is None:
-        root = output_dir(spark, out_dir)
-        if root is None:
-            raise ValueError("reload needs saved_path or a configured output location")
         res = compute_results(spark, Inputs(spark, data_dir, cfg), (method,))
-        saved_path = sinks.write_result_layout(res, os.path.join(root, "results_layout_reload"))
+        folder = os.path.join(output_dir(spark, out_dir), "results_layout_reload", uuid.uuid4().hex)
+        saved_path = sinks.write_result_layout(res, folder)
     return sinks.read_result_layout(spark, saved_path)

@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from gridmargin.config import DEFAULT, ModelConfig, check_methods
 from gridmargin.operators import costs, dispatch, fleet, receipts
-from gridmargin.sources import ingest
+from gridmargin.sources import fs, ingest
 from gridmargin.sources.tables import hub_columns, read_table
 
 
-def output_dir(spark: SparkSession, out_dir: str | None = None) -> str | None:
+def output_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     """Where jobs write their tables.
 
     An explicit ``out_dir`` wins; else ``spark.gridmargin.outputDir``; else a
-    folder under the session's checkpoint directory; else one under the SQL
-    warehouse directory.  On a cluster the last two name shared storage.
+    folder under the session's checkpoint directory.  A local session without
+    either uses its SQL warehouse directory.  On a cluster that may be a folder
+    of each machine, so one of the others must name shared storage.
     """
     if out_dir:
         return out_dir
@@ -35,29 +36,23 @@ def output_dir(spark: SparkSession, out_dir: str | None = None) -> str | None:
     ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if ckpt:
         return os.path.join(ckpt, "gridmargin-output")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
-        return os.path.join(warehouse, "gridmargin-output")
-    return None
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.gridmargin.outputDir or spark.checkpoint.dir to a folder that all executors share")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "gridmargin-output")
 
 
 def materialize(df: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Compute ``df`` once and return a DataFrame that reads the stored result.
 
-    Uses a reliable ``checkpoint()`` into the session's checkpoint directory
-    when one is set; otherwise writes a uniquely named table under the output
-    location.  Either way later plans start from stored rows, so a lost
-    executor never replays the upstream joins.
+    Later plans start from stored rows, read only the columns they need, and
+    never replay the upstream joins when an executor is lost.  The stored rows
+    are deleted when the application ends.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    root = output_dir(spark, out_dir)
-    if root is None:
-        return df
-    path = os.path.join(root, "_work", uuid.uuid4().hex)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    path = os.path.join(output_dir(spark, out_dir), "_work", uuid.uuid4().hex)
+    df.write.parquet(path)
+    fs.delete_on_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Inputs:

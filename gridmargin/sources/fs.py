@@ -47,3 +47,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(p, True)
     out.write(bytearray(text.encode()))
     out.close()
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate rows, just written by this application, when the application ends."""
+    fs, p = _fs(spark, path)
+    fs.deleteOnExit(p)

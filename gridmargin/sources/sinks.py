@@ -31,8 +31,8 @@ RESULT_LAYOUT = (
 RESULT_HEADER_ALIASES = {
     "NOx emissions rate (tons/MWh)": "nox_rate",
 }
-RESULT_TYPES = {"hour": "int", "day": "int", "month": "int", "year": "int", "load_mw": "double",
-                "plant_id": "bigint", "fuel": "string", "marginal_cost": "double",
+RESULT_TYPES = {"scenario": "int", "area": "string", "hour": "int", "day": "int", "month": "int",
+                "year": "int", "load_mw": "double", "plant_id": "bigint", "fuel": "string", "marginal_cost": "double",
                 "co2_rate": "double", "nox_rate": "double", "so2_rate": "double"}
 
 
@@ -74,28 +74,29 @@ def publish_results(results: DataFrame, out_dir: str, run_name: str) -> DataFram
 
 
 def write_result_layout(results: DataFrame, path: str) -> str:
-    """Write results as CSV in the historical layout and column order."""
-    cols = [F.col(c).alias(h) for c, h in RESULT_LAYOUT]
-    out = results.orderBy("date", "hour").select(*cols)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    """Write results as CSV files in the historical layout, one folder per pricing method and area."""
+    out = results.select("scenario", "area", *[F.col(c).alias(h) for c, h in RESULT_LAYOUT])
+    ordered = out.repartition("scenario", "area").sortWithinPartitions("scenario", "area", "Year", "Month", "Day", "Hour")
+    ordered.write.mode("overwrite").partitionBy("scenario", "area").option("header", True).csv(path)
     return path
 
 
 def read_result_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Reload results saved in the historical layout; adds ``date`` from the parts."""
-    raw = spark.read.option("header", True).csv(path)
-    names = {h: c for c, h in RESULT_LAYOUT}
-    names.update(RESULT_HEADER_ALIASES)
-    cols = []
-    for c in raw.columns:
-        key = names.get(c.strip())
-        if key is not None:
-            cols.append(F.col(f"`{c}`").try_cast(RESULT_TYPES[key]).alias(key))
-    df = raw.select(*cols)
-    missing = [c for c, _ in RESULT_LAYOUT if c not in df.columns]
+    """Results saved in the historical layout.
+
+    Pricing method and area come from the folders, and are null for files saved without them.  Columns
+    with unknown headers are ignored.
+    """
+    headers = spark.read.option("header", True).csv(path).columns
+    # Read as text, so that a folder named 001 stays an area of that name.
+    raw = spark.read.schema(", ".join(f"`{h}` string" for h in headers)).option("header", True).csv(path)
+    names = {h: c for c, h in RESULT_LAYOUT} | RESULT_HEADER_ALIASES | {"scenario": "scenario", "area": "area"}
+    found = {names[c.strip()]: c for c in raw.columns if c.strip() in names}
+    missing = [c for c, _ in RESULT_LAYOUT if c not in found]
     if missing:
         raise ValueError(f"saved results lack column(s) {missing}")
-    return df.withColumn("date", F.make_date("year", "month", "day"))
+    return raw.select(*[(F.col(f"`{found[c]}`") if c in found else F.lit(None)).try_cast(t).alias(c)
+                        for c, t in RESULT_TYPES.items()])
 
 
 def publish_stack_snapshots(stack: DataFrame, out_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def test_heat_rate_diff_summary_matches_pandas(spark, small_dir):
     got = jobs.heat_rate_diff_summary(spark, small_dir).toPandas().set_index("ba_code").sort_index()
     g = diff.groupby("ba_code")["hr_diff"]
     want = pd.DataFrame({"n": g.count(), "mean": g.mean(), "stddev": g.std(ddof=1), "min": g.min(),
-                         "p25": g.quantile(0.25), "p50": g.median(), "p75": g.quantile(0.75),
+                         "q25": g.quantile(0.25), "median": g.median(), "q75": g.quantile(0.75),
                          "max": g.max()}).sort_index()
     assert list(got.index) == list(want.index)
     for c in want.columns:
@@ -66,15 +66,14 @@ def test_monthly_marginal_emissions_matches_pandas(spark, small_dir, results):
 def test_approx_quantiles_close_to_exact(spark, small_dir, results):
     got = jobs.approx_emissions_quantiles(spark, small_dir).toPandas()
     r = results.dropna(subset=["co2_rate"]).assign(month=pd.to_datetime(results["date"]).dt.month)
-    for _, row in got.iterrows():
-        vals = np.sort(r[(r.area == row.area) & (r.month == row.month)]["co2_rate"].to_numpy())
-        if len(vals) == 0:
-            continue
-        for col, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
-            if col in got.columns and row[col] is not None:
-                # Greenwald-Khanna accuracy 1e-4: rank error below 1% of n.
-                rank = np.searchsorted(vals, row[col], side="right")
-                assert abs(rank - q * len(vals)) <= 0.01 * len(vals) + 1
+    assert len(got) > 0
+    for row in got.itertuples():
+        values = r[(r.area == row.area) & (r.month == row.month)]["co2_rate"].to_numpy()
+        for column, q in (("p10", 0.1), ("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p90", 0.9)):
+            # Equal values share a range of ranks; one of them must lie within 1% of the wanted rank.
+            value = getattr(row, column)
+            assert (values <= value).sum() >= (q - 0.01) * len(values)
+            assert (values < value).sum() <= (q + 0.01) * len(values)
 
 
 def test_supply_curve_steps_are_contiguous(spark, small_dir):
@@ -108,8 +107,7 @@ def test_incremental_results_equal_batch(spark, small_dir, results):
 
 def test_reload_round_trip(spark, small_dir, results):
     back = jobs.reload_marginal_results(spark, small_dir).toPandas()
-    assert len(back) == len(results)
-    assert "month" in back.columns
+    assert compare_frames(back, results[list(back.columns)]) == []
 
 
 def test_method_disagreement_covers_every_hour(spark, small_dir, results):

@@ -98,3 +98,22 @@ def test_swapping_scenarios_turns_the_sign(spark, small_dir):
         "area", "date", "hour", F.col("cost_delta").alias("back"), F.col("moved").alias("moved_back"))
     wrong = one.join(two, ["area", "date", "hour"]).where("cost_delta <> -back or moved <> moved_back")
     assert wrong.count() == 0 and one.count() > 0
+
+
+def test_results_of_two_areas_and_methods_come_back_unchanged(spark, tmp_path):
+    days = [(2, "001", 1, 5, 2, 2024, 10.25, 7, "GAS", 0.1, 0.2, 1e-9, None), (3, "001", 1, 5, 2, 2024, 10.25, 8, "COAL", 1.0, 0.0, 0.0, 0.0),
+            (2, "B, C", 24, 31, 12, 2024, None, None, None, None, None, None, None), (2, "B, C", 2, 31, 12, 2024, 5.0, None, "Non-fossil", 0.0, 0.0, 0.0, 0.0)]
+    schema = ", ".join(f"{c} {t}" for c, t in sinks.RESULT_TYPES.items())
+    saved = sinks.write_result_layout(spark.createDataFrame(days, schema), os.path.join(tmp_path, "saved"))
+    back = sinks.read_result_layout(spark, saved)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(days, key=str)
+    assert back.columns == list(sinks.RESULT_TYPES)
+
+
+def test_results_saved_without_an_area_are_read(spark, tmp_path):
+    header = ",".join(h for _, h in sinks.RESULT_LAYOUT).replace("emisisons", "emissions")
+    with open(os.path.join(tmp_path, "old.csv"), "w") as f:
+        f.write(f",{header}\n0,4,1,7,2016,100.5,3,GAS,20.0,0.5,0.1,\n")
+    found = sinks.read_result_layout(spark, str(tmp_path)).first()
+    assert (found.scenario, found.area, found.hour, found.month, found.load_mw, found.nox_rate, found.so2_rate) == (
+        None, None, 4, 7, 100.5, 0.1, None)
