@@ -18,6 +18,8 @@ PRICE_METHODS = (1, 2, 3)
 @dataclass(frozen=True)
 class ModelConfig:
     year: int = 2024
+    # Year of the registry and unit rows that describe the plants, if not the model year.
+    plant_data_year: int | None = None
     # Fixed fuel prices in $/MMBtu for fuels that are not market priced.
     fixed_fuel_prices: tuple = (("OIL", 10.0), ("BIOMASS", 2.0), ("NUCLEAR", 7.5))
     # Variable operating cost in $/MWh by fuel; unlisted fuels pay 0.
@@ -58,6 +60,10 @@ class ModelConfig:
     # Label of a marginal must-run block in results.
     must_run_label: str = "Non-fossil"
 
+    @property
+    def fleet_year(self) -> int:
+        return self.year if self.plant_data_year is None else self.plant_data_year
+
     @property
     def mw_type(self) -> str:
         return f"decimal(28,{self.mw_decimals})"

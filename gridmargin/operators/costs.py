@@ -24,7 +24,7 @@ def vom_expr(cfg: ModelConfig = DEFAULT):
 
 
 def priced_plant_days(fleet: DataFrame, state_hubs: DataFrame, hub_long: DataFrame,
-                      benchmark: DataFrame, monthly_price: DataFrame, plant_prices: DataFrame,
+                      benchmark: DataFrame, monthly_price: DataFrame, plant_prices: DataFrame | None,
                       methods=(1, 2, 3), cfg: ModelConfig = DEFAULT, dates=None) -> DataFrame:
     """Fleet plants x dates x methods with prices, VOM and marginal cost.
 
@@ -81,3 +81,23 @@ def priced_plant_days(fleet: DataFrame, state_hubs: DataFrame, hub_long: DataFra
 
 def plant_daily_costs(priced: DataFrame) -> DataFrame:
     return priced.select(*COST_COLUMNS)
+
+
+def carried_hub_prices(hub_long: DataFrame, max_age_days: int) -> DataFrame:
+    """Hub prices of every day, taken from the latest priced day at most ``max_age_days`` before it."""
+    days = F.sequence("date", F.date_add("date", max_age_days))
+    return (hub_long.where(F.col("price").isNotNull())
+            .select("hub", "price", F.col("date").alias("priced_on"), F.explode(days).alias("date"))
+            .groupBy("date", "hub").agg(F.max_by("price", "priced_on").alias("price")))
+
+
+def with_carbon_prices(priced: DataFrame, carbon_prices) -> DataFrame:
+    """The plant-days once for each carbon price, in $ per metric ton of CO2.
+
+    The scenario becomes the position of the price in ``carbon_prices``.  A plant without a known CO2 rate pays nothing.
+    """
+    choices = F.array(*[F.struct(F.lit(i).alias("scenario"), F.lit(float(p)).alias("carbon_price"))
+                        for i, p in enumerate(carbon_prices)])
+    charge = F.col("c.carbon_price") * F.coalesce("co2_rate", F.lit(0.0))
+    return (priced.withColumn("c", F.explode(choices)).withColumn("scenario", F.col("c.scenario"))
+            .withColumn("marginal_cost", F.col("marginal_cost") + charge).drop("c"))

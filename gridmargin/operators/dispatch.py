@@ -3,7 +3,8 @@
 An hour's stack is the area's fleet priced for the day plus that hour's
 zero-cost must-run blocks, ordered by (cost rounded, fuel order, plant id)
 with must-run blocks first among exact ties.  Plant costs change only
-daily, so the plan never sorts the 24x larger hourly stack:
+daily, so the plan never sorts the 24x larger hourly stack.  A scenario is any
+integer that tells one pricing of the plants from another:
 
 * **Daily ladder.**  Plants are ranked once per (scenario, area, date) with
   an exact decimal running sum of MW.
@@ -25,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmargin.config import DEFAULT, ModelConfig, check_methods
+from gridmargin.config import DEFAULT, ModelConfig
 from gridmargin.functions.columns import (cost_key, day_hours, fuel_class, fuel_rank, int_values, mw,
                                          year_calendar)
 
@@ -139,7 +140,7 @@ def _block_rows(blocks: DataFrame, scenarios, cfg: ModelConfig) -> DataFrame:
     """Must-run blocks as stack elements, one copy per scenario."""
     cols = [F.lit(None).cast(_PLANT_TYPES.get(c, "double")).alias(c)
             for c in _PLANT_COLUMNS if c not in ("fuel", "marginal_cost", "capacity_mw")]
-    return (blocks.withColumn("scenario", F.explode(int_values(check_methods(scenarios))))
+    return (blocks.withColumn("scenario", F.explode(int_values(scenarios)))
             .select("scenario", "area", "date", "hour", F.lit(True).alias("is_must_run"),
                     "fuel", "marginal_cost", "capacity_mw", *cols))
 
@@ -239,7 +240,7 @@ def hourly_marginal_generators(priced: DataFrame, blocks: DataFrame, load: DataF
     """
     dec = cfg.mw_type
     zero = F.lit(0).cast(cfg.sum_type)
-    spine = hour_spine(load, cfg.year).withColumn("scenario", F.explode(int_values(check_methods(scenarios))))
+    spine = hour_spine(load, cfg.year).withColumn("scenario", F.explode(int_values(scenarios)))
     load_areas = load.select("area").distinct()
     if hours is not None:
         hours = hours.select("date", "hour").distinct()

@@ -138,11 +138,11 @@ def fleet_detail(registry: DataFrame, generators: DataFrame, facilities: DataFra
                                         facility_emissions(emissions))
     capacity = net_retired_capacity(registry, generators, cfg).select("plant_id", "year", "capacity_mw")
     reg = (filter_active_plants(registry, cfg)
-           .where(F.col("ba_code").isNotNull() & (F.col("year") == cfg.year))
+           .where(F.col("ba_code").isNotNull() & (F.col("year") == cfg.fleet_year))
            .select("plant_id", "year", "plant_name", "state", "ba_code", "fuel",
                    "nominal_heat_rate")
            .join(capacity, ["plant_id", "year"]))
-    plants = monitored.where(F.col("year") == cfg.year).join(reg, ["plant_id", "year"])
+    plants = monitored.where(F.col("year") == cfg.fleet_year).join(reg, ["plant_id", "year"])
     gross = F.col("gross_mwh")
     plants = plants.select(
         "*",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.config import DEFAULT, ModelConfig
 from gridmargin.functions.columns import parse_fuel_cost, year_calendar
+from gridmargin.operators.dispatch import hour_spine
 from gridmargin.operators.stats import box_stats, exact_quantiles, fractional_error
 from gridmargin.sources.tables import HOUR_COLUMNS
 
@@ -161,3 +162,22 @@ def receipt_quality(raw_receipts: DataFrame, registry: DataFrame, regions: DataF
                  F.sum(F.when(F.col("known").isNull(), c).otherwise(0)).alias("n_unknown_plant"),
                  F.sum(F.when(F.col("listed") & F.col("named").isNull(), c).otherwise(0)).alias("n_name_mismatch"),
                  F.sum(c - 1).alias("n_repeated")))
+
+
+def repair_load(load: DataFrame, year: int, factor: float = 2.0) -> DataFrame:
+    """Every hour of the year with its reported load, what is wrong with it, and a value to use instead.
+
+    An hour is expected to be like the median of the same hour 7, 14, 21 and 28 days before and after, as far
+    as these report a positive load.  ``issue`` is missing, non_positive, high (above ``factor`` times the expected
+    load), low (below the expected load divided by ``factor``) or null; ``repaired_mw`` is only given with an issue.
+    """
+    weeks = F.array(*[F.lit(7 * w) for w in (-4, -3, -2, -1, 1, 2, 3, 4)])
+    near = (load.where(F.col("load_mw") > 0).select("area", "date", "hour", "load_mw", F.explode(weeks).alias("days"))
+            .groupBy("area", F.date_add("date", F.col("days")).alias("date"), "hour").agg(F.median("load_mw").alias("expected")))
+    keys = ["area", "date", "hour"]
+    hours = hour_spine(load, year).join(load.select(*keys, F.col("load_mw").alias("reported_mw")), keys, "left").join(near, keys, "left")
+    reported, expected = F.col("reported_mw"), F.col("expected")
+    issue = (F.when(reported.isNull(), "missing").when(reported <= 0, "non_positive")
+             .when(reported > expected * factor, "high").when(reported < expected / factor, "low"))
+    return hours.withColumn("issue", issue).select(
+        *keys, "reported_mw", "issue", F.when(F.col("issue").isNotNull(), expected).alias("repaired_mw"))

@@ -212,3 +212,107 @@ def stack_depth(results: DataFrame, stack: DataFrame, band: float, cfg: ModelCon
         F.avg("depth").alias("mean_depth_mw"), F.min("depth").alias("min_depth_mw"), F.max("depth").alias("max_depth_mw"),
         F.avg(F.col("depth") / F.col("load_mw")).alias("mean_depth_share"),
         F.count("depth").alias("n_hours"), F.count_if(F.col("margin").isNull()).alias("n_unpriced"))
+
+
+def modeled_vs_observed(modeled: DataFrame, observed: DataFrame, fuels) -> DataFrame:
+    """Energy of each fuel as modeled and as observed, per area and month.
+
+    ``modeled`` has a row per scenario, area and hour with a column of MW for each fuel, ``observed`` one per area,
+    hour and fuel.  Hours without an observed value are left out.
+    """
+    values = F.array(*[F.struct(F.lit(f).alias("fuel"), F.col(f).alias("modeled")) for f in fuels])
+    by_fuel = modeled.select("scenario", "area", "date", "hour", F.inline(values))
+    seen = observed.where(F.col("capacity_mw").isNotNull()).select("area", "date", "hour", "fuel",
+                                                                   F.col("capacity_mw").alias("observed"))
+    return (by_fuel.join(seen, ["area", "date", "hour", "fuel"])
+            .groupBy("scenario", "area", F.month("date").alias("month"), "fuel")
+            .agg(F.count("*").alias("n_hours"), F.sum("modeled").alias("modeled_mwh"), F.sum("observed").alias("observed_mwh"),
+                 F.avg(F.abs(F.col("modeled") - F.col("observed"))).alias("mean_abs_error_mw"))
+            .withColumn("ratio", F.when(F.col("observed_mwh") != 0, F.col("modeled_mwh") / F.col("observed_mwh"))))
+
+
+def unit_persistence(results: DataFrame) -> DataFrame:
+    """Runs of hours in which one plant stays marginal, counted in the month in which they begin.
+
+    Hour 1 follows hour 24 of the day before.  Hours without a marginal plant belong to no run.
+    """
+    hour = F.datediff("date", F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.col("hour")
+    plants = results.where((F.col("status") == "ok") & F.col("plant_id").isNotNull()).select(
+        "scenario", "area", "plant_id", "date", hour.alias("at"))
+    # Within the hours of one plant, time minus position is the same all through a run.
+    w = Window.partitionBy("scenario", "area", "plant_id").orderBy("at")
+    runs = (plants.withColumn("run", F.col("at") - F.row_number().over(w))
+            .groupBy("scenario", "area", "plant_id", "run").agg(F.min("date").alias("begins"), F.count("*").alias("hours")))
+    return runs.groupBy("scenario", "area", F.month("begins").alias("month")).agg(
+        F.count("*").alias("n_runs"), F.avg("hours").alias("mean_hours"), F.max("hours").alias("longest_hours"))
+
+
+def year_over_year(results: DataFrame, first: int, second: int) -> DataFrame:
+    """Monthly means of marginal cost and rates of two years side by side, with the change of cost and CO2 rate."""
+    names = {"cost": "marginal_cost", "co2": "co2_rate", "nox": "nox_rate", "so2": "so2_rate"}
+
+    def ok(year: int):
+        return (F.col("year") == year) & (F.col("status") == "ok")
+
+    counts = [F.count_if(ok(y)).alias(f"n_ok_{y}") for y in (first, second)]
+    means = [F.avg(F.when(ok(y), F.col(c))).alias(f"{n}_{y}") for n, c in names.items() for y in (first, second)]
+    changes = [F.round(F.col(f"{n}_{second}") - F.col(f"{n}_{first}"), 6).alias(f"{n}_change") for n in ("cost", "co2")]
+    return results.groupBy("area", "month").agg(*counts, *means).select("*", *changes)
+
+
+def carbon_price_report(results: DataFrame, output: DataFrame, carbon_prices) -> DataFrame:
+    """Marginal cost, emissions and output of coal and gas under each carbon price, per area and month.
+
+    ``output`` has co2_t, coal_mwh and gas_mwh of every 'ok' hour.
+    """
+    totals = ("co2_t", "coal_mwh", "gas_mwh")
+    price = F.get(F.array(*[F.lit(float(p)) for p in carbon_prices]), F.col("scenario")).alias("carbon_price")
+    ok = F.col("status") == "ok"
+    hours = results.select("scenario", "area", "date", "hour", "month", "status", "marginal_cost", "co2_rate")
+    return (hours.join(output, ["scenario", "area", "date", "hour"], "left")
+            .groupBy("scenario", "area", "month")
+            .agg(F.count_if(ok).alias("n_ok"), F.avg(F.when(ok, F.col("marginal_cost"))).alias("mean_cost"),
+                 F.avg(F.when(ok, F.col("co2_rate"))).alias("marginal_co2_rate"),
+                 *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in totals])
+            .select(price, "area", "month", "n_ok", "mean_cost", "marginal_co2_rate", *totals))
+
+
+def moved_margin(results: DataFrame, old: int, new: int) -> DataFrame:
+    """How the margin moves between two scenarios of the same hours, and how many hours gain priced capacity."""
+    def of(scenario: int, column: str):
+        return F.max(F.when(F.col("scenario") == scenario, F.col(column)))
+
+    both = [of(s, c).alias(f"{side}_{c}") for side, s in (("old", old), ("new", new))
+            for c in ("plant_id", "fuel", "marginal_cost", "co2_rate", "unpriced_mw")]
+    hours = results.groupBy("area", "date", "hour").agg(F.max("month").alias("month"), F.max("status").alias("status"), *both)
+    ok = F.col("status") == "ok"
+    same = F.col("old_plant_id").eqNullSafe(F.col("new_plant_id")) & F.col("old_fuel").eqNullSafe(F.col("new_fuel"))
+
+    def mean(column: str):
+        return F.avg(F.when(ok, F.col(column)))
+
+    return hours.groupBy("area", "month").agg(
+        F.count_if(ok).alias("n_ok"), F.count_if(ok & (F.col("new_unpriced_mw") < F.col("old_unpriced_mw"))).alias("n_filled"),
+        F.count_if(ok & ~same).alias("n_moved"), mean("old_marginal_cost").alias("old_cost"),
+        mean("new_marginal_cost").alias("new_cost"), mean("old_co2_rate").alias("old_co2_rate"),
+        mean("new_co2_rate").alias("new_co2_rate"))
+
+
+# Size parameter of the daily sketches: merged ones stay within 0.5% of any rank.
+SKETCH_SIZE = 800
+
+
+def daily_emission_sketches(results: DataFrame) -> DataFrame:
+    """A mergeable summary of each day's marginal CO2 rates, per scenario and area."""
+    return (results.where(F.col("co2_rate").isNotNull()).groupBy("scenario", "area", "date")
+            .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("co2_rate", SKETCH_SIZE).alias("sketch")))
+
+
+def emission_quantiles(sketches: DataFrame, first, last) -> DataFrame:
+    """Quantiles of the marginal CO2 rate from ``first`` to ``last``, both included, from daily summaries alone."""
+    if last < first:
+        raise ValueError(f"the last date {last} lies before the first date {first}")
+    merged = (sketches.where(F.col("date").between(F.lit(first), F.lit(last))).groupBy("scenario", "area")
+              .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")))
+    return merged.select("scenario", "area", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(f"p{int(q * 100)}") for q in (0.1, 0.25, 0.5, 0.75, 0.9)], "n")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.config import DEFAULT, ModelConfig, check_methods
 from gridmargin.operators import costs, dispatch, fleet, receipts
-from gridmargin.sources import fs, ingest
+from gridmargin.sources import fs, ingest, sheets
 from gridmargin.sources.tables import hub_columns, read_table
 
 
@@ -59,17 +60,19 @@ class Inputs:
     """The raw and typed tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT,
-                 fmt: str = "parquet"):
+                 fmt: str = "parquet", stored_as: dict[str, str] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
         self.fmt = fmt
+        # Tables that lie under another file name.
+        self.stored_as = stored_as or {}
         self._raw: dict[str, DataFrame] = {}
         self._fleet: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_table(self.spark, self.data_dir, name, self.fmt)
+            self._raw[name] = read_table(self.spark, self.data_dir, name, self.fmt, self.stored_as.get(name))
         return self._raw[name]
 
     # Typed inputs -------------------------------------------------------
@@ -162,10 +165,14 @@ class Inputs:
         return fleet.assign_gas_hub(f, self.state_hubs, self.hub_names)
 
     # Dispatch ----------------------------------------------------------------
-    def priced(self, methods=(2,), fleet_df: DataFrame | None = None, dates=None) -> DataFrame:
+    def priced(self, methods=(2,), fleet_df: DataFrame | None = None, dates=None,
+               hub_prices: DataFrame | None = None) -> DataFrame:
         f = self.fleet() if fleet_df is None else fleet_df
-        return costs.priced_plant_days(f, self.state_hubs, self.hub_long, self.benchmark,
-                                       self.monthly_price, self.plant_prices, methods, self.cfg, dates)
+        # Only method 1 needs plant prices, which take several passes over the receipts.
+        plant_prices = self.plant_prices if 1 in check_methods(methods) else None
+        hubs = self.hub_long if hub_prices is None else hub_prices
+        return costs.priced_plant_days(f, self.state_hubs, hubs, self.benchmark,
+                                       self.monthly_price, plant_prices, methods, self.cfg, dates)
 
     @cached_property
     def observed_blocks(self) -> DataFrame:
@@ -186,3 +193,21 @@ class Inputs:
         rows = [(str(d), int(h)) for d, h in hours]
         return (self.spark.createDataFrame(rows, "d string, hour int")
                 .select(F.to_date("d").alias("date"), "hour").distinct())
+
+
+class LaterYearInputs(Inputs):
+    """Inputs of a year after the one that the plant tables describe.
+
+    Load, hourly output and hub prices come from tables of that year, fuel receipts from raw sheet exports.
+    Plants and units are those of ``plant_data_year``, without the generators retired since.
+    """
+
+    YEARLY = ("hourly_load", "generation_by_fuel", "hub_prices")
+
+    def __init__(self, spark: SparkSession, data_dir: str, year: int, cfg: ModelConfig = DEFAULT):
+        super().__init__(spark, data_dir, replace(cfg, year=year, plant_data_year=cfg.fleet_year),
+                         stored_as={t: f"{t}_{year}" for t in self.YEARLY})
+
+    @cached_property
+    def regional(self) -> DataFrame:
+        return sheets.regional_receipts(self.raw("sheet_exports"), self.cfg.receipt_region)

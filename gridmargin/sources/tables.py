@@ -115,9 +115,9 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema."""
-    path = table_path(data_dir, name, fmt)
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", stored_as: str | None = None) -> DataFrame:
+    """Read one raw table with its declared schema, from another file name if ``stored_as`` is given."""
+    path = table_path(data_dir, stored_as or name, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
