@@ -68,7 +68,10 @@ def match_names(receipts: DataFrame, regions: DataFrame, min_score: float = 0.8)
     unknown = counted.join(plants, ["plant_id", "plant_name"], "left_anti").withColumn("name", plain_name(F.col("plant_name")))
     known = plants.select(F.col("plant_id").alias("matched_plant_id"), F.col("plant_name").alias("matched_name"),
                           plain_name(F.col("plant_name")).alias("listed_name"))
-    pairs = similar_names(unknown.select("name").distinct(), known.select(F.col("listed_name").alias("name")).distinct(), min_score)
+    names, listed = unknown.select("name").distinct(), known.select(F.col("listed_name").alias("name")).distinct()
+    # Nothing beats an equal name, so only the others are searched for.
+    equal = names.join(listed, "name", "left_semi").select("name", F.col("name").alias("listed_name"), F.lit(1.0).alias("score"))
+    pairs = equal.unionByName(similar_names(names.join(listed, "name", "left_anti"), listed, min_score))
     best = pairs.groupBy("name").agg(F.max("score").alias("score"))
     found = unknown.join(pairs.join(best, ["name", "score"]), "name").join(known, "listed_name")
     order = F.struct(F.col("matched_plant_id") != F.col("plant_id"), "matched_plant_id", "matched_name")
