@@ -1,14 +1,16 @@
-"""Removal of word spans that repeat across a corpus, on a compacted de Bruijn graph.
+"""Removal of word spans that repeat across a corpus, by comparing windows of words under shared anchors.
 
-Every run of 20 consecutive words is an edge of the graph. Consecutive edges of a document that share
-their anchor, the six-word run with the smallest hash inside them, form one path. Only paths are shuffled,
-about one for eight words. Equal edges have equal anchors, so all copies of an edge lie in the rows of one
-anchor. Tasks take ranges of anchor, document and position, so an anchor of any size is shared by many tasks,
-each of which compares its own paths edge by edge. Edges that a task sees for the first time, of an anchor
-that may go on in other tasks, are compared once more across tasks. Each edge that has an earlier source is a
-repeat, and joining these back to the documents by their source coordinates gives the spans to remove.
+Every run of 20 consecutive words is a window. Consecutive windows of a document that share their anchor, the
+six-word run with the smallest hash inside them, form one path. Only paths are shuffled, about one for eight
+words. Equal windows have equal anchors, so all copies of a window lie in the rows of one anchor. Tasks take
+ranges of anchor, document and position, so an anchor of any size is shared by many tasks, each of which
+compares its own paths window by window. Windows that a task sees for the first time, of an anchor that may go
+on in other tasks, are compared once more across tasks. Each window that has an earlier source is a repeat, and
+joining these back to the documents by their source coordinates gives the spans to remove.
 
-Words are runs of characters other than ASCII white space, taken unchanged. An edge is repeated if the
+Windows are told apart by 120 bits: the 64-bit hash of their anchor and 56 bits of their own.
+
+Words are runs of characters other than ASCII white space, taken unchanged. A window is repeated if the
 same 20 words start earlier: in a document with a smaller id, or in the same one further ahead. Null and
 empty texts have no words. Rows without an id keep all their words and are no source for others; repeated
 rows of one document are no repeats of each other.
@@ -31,6 +33,8 @@ EDGE, ANCHOR = 20, 6
 #: Low bits that carry a run's place, so that the leftmost of equal runs is the anchor.
 _PLACE = np.uint64((1 << 24) - 1)
 _PATHS = "anchor long, doc long, start long, edges binary"
+#: Bytes of a window's hash that travel with its path.
+_SENT = 7
 _SPANS = "key long, repeats boolean, doc long, start long, end long"
 
 
@@ -67,9 +71,10 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.concatenate([s for _, s, _ in found])
             count = [len(s) for _, s, _ in found]
             edges = np.concatenate([e for _, _, e in found])
-            offsets = np.append(np.repeat(first, count) + starts, len(edges)).astype(np.int32) * 8
+            offsets = np.append(np.repeat(first, count) + starts, len(edges)).astype(np.int32) * _SENT
+            sent = np.ascontiguousarray(edges.view(np.uint8).reshape(-1, 8)[:, :_SENT])
             packed = pa.Array.from_buffers(
-                pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(edges)]
+                pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(sent)]
             )
             anchors = np.concatenate([a for a, _, _ in found]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -99,8 +104,11 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         anchor, doc, start = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
         packed = batch.column(3)
-        offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1] // 8
-        data = np.frombuffer(packed.buffers()[2], np.uint64) if offsets[-1] else np.zeros(0, np.uint64)
+        offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1] // _SENT
+        sent = np.frombuffer(packed.buffers()[2], np.uint8, offsets[-1] * _SENT).reshape(-1, _SENT)
+        data = np.zeros((len(sent), 8), np.uint8)
+        data[:, :_SENT] = sent
+        data = data.view(np.uint64).ravel()
         if first_anchor is None:
             first_anchor = anchor[0]
         same = anchor[1:] == anchor[:-1]
