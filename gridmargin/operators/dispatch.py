@@ -229,7 +229,8 @@ def hourly_marginal_generators(priced: DataFrame, blocks: DataFrame, load: DataF
     """Marginal block of every scenario, load area and hour of the model year.
 
     ``priced`` is the priced plant-day table (``costs.priced_plant_days``),
-    ``blocks`` the must-run blocks, ``load`` the long hourly load table.
+    ``blocks`` the must-run blocks, ``load`` the long hourly load table, with a
+    column ``scenario`` if scenarios have loads of their own.
     ``hours`` optionally restricts the output to listed (date, hour) rows and
     ``days`` to listed (area, date) rows; both restrictions are applied to
     every input before any ranking.
@@ -256,8 +257,8 @@ def hourly_marginal_generators(priced: DataFrame, blocks: DataFrame, load: DataF
     priced = priced.join(load_areas, "area", "left_semi")
     blocks = blocks.join(load_areas, "area", "left_semi")
 
-    ld = load.select("area", "date", "hour", "load_mw")
-    frame = (spine.join(ld, ["area", "date", "hour"], "left")
+    own = [c for c in ("scenario", "area", "date", "hour") if c in load.columns]
+    frame = (spine.join(load.select(*own, "load_mw"), own, "left")
              .join(block_hours(blocks, cfg), ["area", "date", "hour"], "left")
              .withColumn("block_mw", F.coalesce("block_mw", zero))
              .withColumn("n_blocks", F.coalesce("n_blocks", F.lit(0)))

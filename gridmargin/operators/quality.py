@@ -56,7 +56,7 @@ def heat_rate_diff_histogram(fr: DataFrame, bins: int = 5) -> DataFrame:
     b = F.when(F.col("width") > 0,
                F.least(F.floor((F.col("hr_diff") - F.col("lo")) / F.col("width")) + 1, F.lit(bins))
                ).otherwise(F.lit(1)).cast("int")
-    counts = v.join(rng, "ba_code").groupBy("ba_code", b.alias("bin")).agg(F.count("*").alias("count"))
+    counts = v.join(F.broadcast(rng), "ba_code").groupBy("ba_code", b.alias("bin")).agg(F.count("*").alias("count"))
     all_bins = rng.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     return (all_bins.join(counts, ["ba_code", "bin"], "left")
             .select("ba_code", "bin", (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("lower"),

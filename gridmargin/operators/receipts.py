@@ -105,22 +105,18 @@ def drop_peak_receipts(regional: DataFrame) -> DataFrame:
 
 
 def gas_prices_by_plant(regional: DataFrame, fuel_group: str = "Natural Gas") -> DataFrame:
-    """Mean receipt cost per fuel group, month and plant name (long layout)."""
-    return (regional.where(F.col("fuel_group") == F.lit(fuel_group))
+    """Mean reported receipt cost per fuel group, month and plant name."""
+    return (regional.where((F.col("fuel_group") == F.lit(fuel_group)) & F.col("fuel_cost").isNotNull())
             .groupBy("fuel_group", "year", "month", "plant_name")
             .agg(F.avg("fuel_cost").alias("mean_cost")))
 
 
-def pivot_gas_prices(regional: DataFrame, plant_names: list[str],
-                     fuel_group: str = "Natural Gas") -> DataFrame:
-    """Wide layout: a row per fuel group and month, a column per listed plant name.
+def pivot_gas_prices(prices: DataFrame, names) -> DataFrame:
+    """Wide layout of ``gas_prices_by_plant``: a row per month, a column per listed plant name.
 
-    The name list is explicit because the number of output columns must be
-    known when the plan is built; use ``gas_prices_by_plant`` for all plants.
+    The names are listed because the columns must be known when the plan is built.
     """
-    return (regional.where(F.col("fuel_group") == F.lit(fuel_group))
-            .groupBy("fuel_group", "year", "month").pivot("plant_name", list(plant_names))
-            .agg(F.avg("fuel_cost")))
+    return prices.groupBy("fuel_group", "year", "month").pivot("plant_name", list(names)).agg(F.first("mean_cost"))
 
 
 def plant_price_grid(registry: DataFrame, benchmark: DataFrame, date=None) -> DataFrame:

@@ -316,3 +316,74 @@ def emission_quantiles(sketches: DataFrame, first, last) -> DataFrame:
               .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")))
     return merged.select("scenario", "area", *[
         F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(f"p{int(q * 100)}") for q in (0.1, 0.25, 0.5, 0.75, 0.9)], "n")
+
+
+def load_change_report(results: DataFrame, output: DataFrame, changes) -> DataFrame:
+    """What changes in load do to CO2, beside the estimate from marginal rates, per area and month.
+
+    Scenario 0 holds the load as it is, scenario i + 1 the load after ``changes[i]`` percent; ``output`` has the co2_t
+    of every 'ok' hour.
+    """
+    keys = ["area", "date", "hour"]
+    hours = _ok(results).select("scenario", *keys, "load_mw", "co2_rate").join(output, ["scenario", *keys])
+    old = hours.where("scenario = 0").select(*keys, F.col("load_mw").alias("old_mw"), F.col("co2_t").alias("old_t"),
+                                             F.coalesce("co2_rate", F.lit(0.0)).alias("rate"))
+    both = hours.where("scenario > 0").join(old, keys)
+    change = F.get(F.array(*[F.lit(float(c)) for c in changes]), F.col("scenario") - 1).alias("change_percent")
+    more = F.col("load_mw") - F.col("old_mw")
+    return both.groupBy(change, "area", F.month("date").alias("month")).agg(
+        F.count("*").alias("n_hours"), F.sum(more).alias("load_change_mwh"),
+        F.sum(F.col("co2_t") - F.col("old_t")).alias("co2_change_t"), F.sum(more * F.col("rate")).alias("estimate_t"))
+
+
+def charging_schedules(results: DataFrame, n: int = 4, evening: int = 18) -> DataFrame:
+    """CO2 rate and cost of charging for n hours a day: in the evening, in the cheapest or in the cleanest hours.
+
+    Values are compared after rounding to 6 decimals, and ties go to the earlier hour.  Days whose evening hours
+    lack a cost or a rate count for no schedule.
+    """
+    if n < 1 or evening < 1 or evening + n > 25:
+        raise ValueError("the evening hours must lie between 1 and 24")
+    day = Window.partitionBy("scenario", "area", "date")
+
+    def among_lowest(column: str):
+        return F.row_number().over(day.orderBy(F.round(column, 6), "hour")) <= n
+
+    in_evening = F.col("hour").between(evening, evening + n - 1)
+    hours = (_ok(results).dropna(subset=["marginal_cost", "co2_rate"])
+             .withColumn("whole", F.count_if(in_evening).over(day) == n)
+             .withColumn("chosen", F.array(F.when(in_evening, "evening"), F.when(among_lowest("marginal_cost"), "cheapest"),
+                                           F.when(among_lowest("co2_rate"), "cleanest")))
+             .where("whole").select("*", F.explode(F.array_compact("chosen")).alias("schedule")))
+    return hours.groupBy("scenario", "area", F.month("date").alias("month"), "schedule").agg(
+        F.count_distinct("date").alias("n_days"), F.avg("co2_rate").alias("co2_rate"), F.avg("marginal_cost").alias("marginal_cost"))
+
+
+def marginal_response(generation: DataFrame, results: DataFrame, fuel_types) -> DataFrame:
+    """Share of each fossil fuel in hourly changes of fossil output, beside its share of modeled marginal hours.
+
+    The observed share is the slope of the fuel's change on the change of all, over the hours in which each fuel of
+    the area is known now and an hour before.
+    """
+    fuels = [t.upper() for t in fuel_types]
+    rows = generation.where(F.col("fuel_type").isin(list(fuel_types)))
+    used = rows.groupBy("area").agg(F.collect_set(F.upper("fuel_type")).alias("used"))
+    hours = rows.groupBy("area", F.col("datetime_beginning_utc").alias("at")).agg(
+        F.month(F.min("datetime_beginning_ept")).alias("month"),
+        *[F.max(F.when(F.upper("fuel_type") == f, F.col("mw"))).alias(f) for f in fuels])
+    w = Window.partitionBy("area").orderBy("at")
+    follows = F.lag("at").over(w) == F.col("at") - F.expr("interval 1 hour")
+    changes = hours.select("area", "month", F.when(follows, F.array(*[
+        F.struct(F.lit(f).alias("fuel"), (F.col(f) - F.lag(f).over(w)).alias("change")) for f in fuels])).alias("all"))
+    known = (changes.join(F.broadcast(used), "area")
+             .withColumn("all", F.filter("all", lambda x: F.array_contains("used", x["fuel"])))
+             .where(F.forall("all", lambda x: x["change"].isNotNull()))
+             .withColumn("total", F.aggregate("all", F.lit(0.0), lambda s, x: s + x["change"])))
+    observed = known.select("area", "month", "total", F.inline("all")).groupBy("area", "month", "fuel").agg(
+        F.count("*").alias("n_hours"), F.regr_slope("change", "total").alias("observed_share"))
+    fossil = _ok(results).where(F.col("fuel").isin(fuels)).groupBy("area", "month", "fuel").agg(F.count("*").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("area", "month"))
+    months = fossil.select("area", "month", "fuel", share.alias("share"))
+    known_months = fossil.select("area", "month", F.lit(0.0).alias("none")).distinct()
+    return (observed.join(months, ["area", "month", "fuel"], "left").join(known_months, ["area", "month"], "left")
+            .select("area", "month", "fuel", "n_hours", "observed_share", F.coalesce("share", "none").alias("modeled_share")))

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on group keys, where null is a group like any other."""
-    renamed = right.withColumnsRenamed({k: f"{k}__r" for k in keys})
+    """Join values to one row for each group; null is a group like any other.
+
+    Groups are areas, months, fuels and the like, so their rows are few and go to every task.
+    """
+    renamed = F.broadcast(right.withColumnsRenamed({k: f"{k}__r" for k in keys}))
     same = [F.col(k).eqNullSafe(F.col(f"{k}__r")) for k in keys]
     return left.join(renamed, same, how).drop(*[f"{k}__r" for k in keys])
 

@@ -139,16 +139,15 @@ def drop_peak_receipts(spark, data_dir, cfg: ModelConfig = DEFAULT):
     return receipts.drop_peak_receipts(Inputs(spark, data_dir, cfg).regional)
 
 
-def pivot_gas_prices(spark, data_dir, cfg: ModelConfig = DEFAULT, plant_names=None):
-    """Natural gas receipt means by month and plant name.
+def pivot_gas_prices(spark, data_dir, cfg: ModelConfig = DEFAULT, names=(), out_dir=None):
+    """Mean natural gas receipt cost by month and plant name.
 
-    With ``plant_names`` the result is wide (a column per listed name);
-    otherwise it is the long layout, one row per month and plant name.
+    For the listed ``names`` a wide table is published too, with one column each.
     """
-    inp = Inputs(spark, data_dir, cfg)
-    if plant_names:
-        return receipts.pivot_gas_prices(inp.regional, plant_names)
-    return receipts.gas_prices_by_plant(inp.regional)
+    prices = receipts.gas_prices_by_plant(Inputs(spark, data_dir, cfg).regional)
+    if names:
+        _publish(spark, receipts.pivot_gas_prices(prices, names), out_dir, "gas_prices_by_name")
+    return prices
 
 
 def plant_price_grid(spark, data_dir, cfg: ModelConfig = DEFAULT, date=None):

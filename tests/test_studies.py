@@ -201,3 +201,36 @@ def test_name_matches_equal_those_of_all_pairs(spark, least):
         match = (other, known, -score, other == plant, tied) if -score >= least else (None,) * 5
         want.add((plant, name, asked.count((plant, name)), *match))
     assert set(map(tuple, got.collect())) == want
+
+
+def test_load_changes_cause_what_marginal_rates_say_while_the_margin_stays(spark, small_dir):
+    got = studies.load_change_emissions(spark, small_dir, changes=(-5, 0, 5)).toPandas()
+    still = got[got.change_percent == 0]
+    assert len(still) == 12 and (still.load_change_mwh == 0).all() and (still.co2_change_t.abs() < 1e-6).all()
+    down, up = (got[got.change_percent == c] for c in (-5, 5))
+    assert (down.co2_change_t < 0).all() and (up.co2_change_t > 0).all()
+    assert up.co2_change_t.sum() == pytest.approx(up.estimate_t.sum(), rel=0.3)
+    tiny = studies.load_change_emissions(spark, small_dir, changes=(0.001,)).toPandas()
+    assert tiny.co2_change_t.sum() == pytest.approx(tiny.estimate_t.sum(), rel=0.01)
+
+
+def test_charging_hours_of_a_day(spark):
+    day, other = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    rows = [(day, 1, 5.0, 0.9), (day, 2, 5.0, 0.1), (day, 3, 1.0, 0.8), (day, 18, 9.0, 0.5), (day, 19, 7.0, 0.4),
+            (other, 1, 1.0, 0.1), (other, 18, 1.0, 0.1), (other, 19, None, 0.1)]
+    results = spark.createDataFrame([(2, "A", "ok", *r) for r in rows],
+                                    "scenario int, area string, status string, date date, hour int, marginal_cost double, co2_rate double")
+    found = {r.schedule: (r.n_days, round(r.co2_rate, 9), r.marginal_cost) for r in reports.charging_schedules(results, n=2).collect()}
+    assert found == {"evening": (1, 0.45, 8.0), "cheapest": (1, 0.85, 3.0), "cleanest": (1, 0.25, 6.0)}
+
+
+def test_fuel_that_follows_the_load(spark):
+    """Gas takes three quarters of each change, coal the rest; one hour is unknown, and one is absent."""
+    load = [0, 40, 100, 60, 20, 80, 120, 40, 160, 0]
+    rows = [(dt.datetime(2024, 5, 1, h), "A", f, None if h == 6 and f == "Coal" else share * load[h])
+            for h in range(10) if h != 3 for f, share in (("Gas", 0.75), ("Coal", 0.25), ("Wind", 2.0))]
+    generation = spark.createDataFrame([(r[0], *r) for r in rows + rows[:3]], "datetime_beginning_utc timestamp, "
+                                       "datetime_beginning_ept timestamp_ntz, area string, fuel_type string, mw double")
+    results = spark.createDataFrame([("A", 5, "ok", f) for f in ("GAS", "GAS", "OIL", "Non-fossil")], "area string, month int, status string, fuel string")
+    found = {r.fuel: (r.n_hours, r.observed_share, r.modeled_share) for r in reports.marginal_response(generation, results, ("Coal", "Gas", "Oil")).collect()}
+    assert found == {"GAS": (5, pytest.approx(0.75), pytest.approx(2 / 3)), "COAL": (5, pytest.approx(0.25), 0.0)}
