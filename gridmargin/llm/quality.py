@@ -95,6 +95,9 @@ def fit_network(
         moved = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
         setattr(net, name, getattr(net, name) - moved)
 
+    if not len(texts):
+        net.head, net.offset = np.zeros_like(net.head), 0.0
+        return net
     every = [to_chunks(t) for t in texts]
     total_steps = max(1, epochs * -(-len(every) // batch))
     for _ in range(epochs):
