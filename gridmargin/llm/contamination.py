@@ -26,8 +26,8 @@ _UNITS = (
     "|litres?|gallons?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|cents?|euros?|percent|degrees?"
     "|kmh|mph|watts?|volts?|joules?|meters?|metres?|kilometers?|kilometres?"
 )
-#: Joins send the smaller side to all tasks up to this many rows, and shuffle both sides beyond it.
-_SMALL = 1_000_000
+#: Joins send the smaller side to all tasks up to this many bytes of JSON, and shuffle both sides beyond it.
+_SMALL = 32_000_000
 
 
 def _plain(text: Column) -> Column:
@@ -62,9 +62,15 @@ def _is_placeholder(word: Column) -> Column:
     return word.isin(_NUMBER, _NAME, _UNIT)
 
 
+def _sent(small: DataFrame) -> DataFrame:
+    """`small`, marked for a broadcast if all its rows together take few bytes."""
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct(*small.columns))))).first()[0] or 0
+    return F.broadcast(small) if size <= _SMALL else small
+
+
 def _joined(large: DataFrame, small: DataFrame, on: str) -> DataFrame:
-    """Inner join that broadcasts `small` only if it has been counted to be small."""
-    return large.join(F.broadcast(small) if small.count() <= _SMALL else small, on)
+    """Inner join that broadcasts `small` only if it has been measured to be small."""
+    return large.join(_sent(small), on)
 
 
 def _meetings(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -100,13 +106,27 @@ def _is_consistent(pairs: Column) -> Column:
     return F.size(F.array_distinct(pairs["a"])) == F.size(pairs)
 
 
+def _without_repeats(passages: str) -> Column:
+    """The passages, ordered by shift, less those that repeat an earlier one between equal neighbours.
+
+    Such a repeat covers the same words with the same fillers, so it adds nothing, however often a text says it.
+    """
+    kinds = F.transform(passages, lambda p: F.xxhash64(p["at"], p["pairs"]))
+    # As the element of an array, the kinds are computed once, not once for each passage.
+    placed = F.transform(F.array(kinds), lambda k: F.transform(
+        k, lambda own, i: F.xxhash64(F.when(i > 0, F.get(k, i - 1)), F.lit("|"), own, F.lit("|"), F.get(k, i + 1))
+    ))
+    firsts = F.transform(placed, lambda k: F.transform(F.array_distinct(k), lambda one: F.array_position(k, one)))
+    return F.transform(F.flatten(firsts), lambda i: F.get(passages, (i - 1).cast("int")))
+
+
 def _largest_share() -> Column:
     """Largest share of the item's words in one alignment, joined by the nearest ones that fit its fillers.
 
-    Alignments come with the largest first. If that is not enough by itself, each is tried as the first one.
+    Alignments come with the largest first. Unless that one covers the whole item, each is tried as the first one.
     """
     passages = F.col("passages")
-    enough = -F.get(passages, F.lit(0))["less"] >= LEAST_SHARE * F.col("size")
+    enough = -F.get(passages, F.lit(0))["less"] == F.col("size")
     firsts = F.slice(passages, 1, F.when(enough, 1).otherwise(F.size(passages)))
 
     def covered(first: Column) -> Column:
@@ -130,10 +150,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id and share (of the item's words, 0.5 to 1) for each item that a document holds."""
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = benchmark.select("item_id", "text").where("item_id is not null").where(_plain(F.col("text")) != "").distinct()
-    both = _meetings(texts, items).join(
-        _with_words(items, "asked", "asked_raw"), "item_id"
-    ).groupBy("doc_id", "item_id", "asked", "asked_raw").agg(F.collect_set("shift").alias("shifts"))
-    held = _with_words(_joined(texts, stored(both), "doc_id"), "words", "raw")
+    met = _meetings(texts, items).groupBy("doc_id", "item_id").agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
+    both = _joined(_joined(texts, stored(met), "doc_id"), _with_words(items, "asked", "asked_raw"), "item_id")
+    held = _with_words(both, "words", "raw")
 
     def compare(doc: Column) -> Column:
         """For each shift, the places of the item's words that agree and the fillers that meet in placeholders."""
@@ -163,10 +182,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = held.select("doc_id", "item_id", F.size("asked").alias("size"), F.explode(F.transform(both_texts, compare)).alias("all"))
     # Where placeholders alone agree, any row of numbers would do, so there the fillers have to be the same.
     told = F.filter("all", lambda p: _is_consistent(p["pairs"]) & (p["worded"] | F.forall(p["pairs"], lambda x: x["a"] == x["b"])))
-    largest_first = F.array_sort(F.transform(told, lambda p: F.struct(
+    told = compared.select("doc_id", "item_id", "size", told.alias("told")).where(F.size("told") > 0)
+    largest_first = F.array_sort(F.transform(_without_repeats("told"), lambda p: F.struct(
         (-F.size(p["at"])).alias("less"), p["shift"].alias("shift"), p["at"].alias("at"), p["pairs"].alias("pairs")
     )))
-    shares = compared.select("doc_id", "item_id", "size", largest_first.alias("passages")).where(F.size("passages") > 0)
+    shares = told.select("doc_id", "item_id", "size", largest_first.alias("passages"))
     shares = shares.select("doc_id", "item_id", "size", _largest_share().alias("share"))
     found = shares.where(F.col("share") >= F.when(F.col("size") < WINDOW, 1.0).otherwise(LEAST_SHARE))
     return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
@@ -175,4 +195,4 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, with all their columns."""
     found = stored(find_benchmark_items(docs, benchmark).select("doc_id").distinct())
-    return docs.join(F.broadcast(found) if found.count() <= _SMALL else found, "doc_id", "left_anti")
+    return docs.join(_sent(found), "doc_id", "left_anti")
