@@ -4,9 +4,9 @@ A document is the set of its distinct five-word shingles. Two documents are link
 Jaccard similarity of 0.75 or more.
 
 1. Documents with equal sets are one from the start. Each distinct set gets a signature of 64 minima.
-2. A linked pair agrees in at least half of the 64 coordinates (a pair at 0.75 fails that about once in
-   100,000). So it shares a coordinate-value pair among any 33 taken in one common order; each set is
-   posted under its 33 rarest ones. Frequencies come from a count table of fixed size.
+2. A linked pair agrees in at least 24 of the 64 coordinates (a pair at 0.75 fails that about once in
+   20 billion). So it shares a coordinate-value pair among any 41 taken in one common order; each set is
+   posted under its 41 rarest ones. Frequencies come from a count table of fixed size.
 3. Sets that share a posting list meet in the group of the list's smallest id. There, collisions over
    whole signatures are counted, and pairs with enough of them are confirmed on full sets. Pairs that are
    already connected are skipped, so a group yields at most one link per member.
@@ -33,7 +33,7 @@ from gridmargin.llm.components import connected_components
 from gridmargin.llm.storage import stored, unused_name
 from gridmargin.llm.words import mix, shingle_set
 
-COORDINATES, LEAST_MATCHES = 64, 32
+COORDINATES, LEAST_MATCHES = 64, 24
 _BUCKETS = 1 << 16
 _BLOCK = 1024
 _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64))
