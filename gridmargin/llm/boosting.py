@@ -43,7 +43,7 @@ def fit_trees(
 ) -> BoostedTrees:
     """Fit to patterns (one row each, True or False per feature) with their row and positive counts.
 
-    The threshold is the lowest log-odds at which the rows selected are positive with the asked
+    The threshold is the lowest log-odds down to which the rows of every value are positive with the asked
     precision; without such a point nothing is selected.
     """
     total, positive = rows.sum(), hits.sum()
@@ -77,7 +77,7 @@ def fit_trees(
 
     threshold = float("inf")
     for value in np.unique(odds)[::-1]:
-        chosen = odds >= value
+        chosen = odds == value
         if hits[chosen].sum() < precision * rows[chosen].sum():
             break
         threshold = float(value)

@@ -3,8 +3,10 @@
 E-mail addresses, IP addresses, payment card numbers and phone numbers are found by fixed rules. Beyond
 them, generators with high recall propose overlapping spans: number groups, long digit runs and spelled-out
 addresses. Boosted trees judge the proposals by their format and the words before them. They learn from
-the corpus itself, from what the fixed rules confirm, without seeing the sign or checksum that those
-rules test. A threshold calibrated on the same counts selects the spans to add.
+the corpus itself: from what the fixed rules confirm, from addresses that those rules would confirm if
+"(at)" and "(dot)" were signs, and from phone numbers with an area code in parentheses. The trees do not see
+the sign or checksum that the rules test, so they carry over to numbers written without one. A threshold
+calibrated on the same counts selects the spans to add.
 
 Positions count code points from 0, ends are exclusive. Null text counts as empty and has no spans.
 """
@@ -34,6 +36,7 @@ _SPELLED = (
     r"[a-z0-9-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]) ?[a-z0-9-]{2,63}+){1,4}+"
 )
 _CUE = r"(?i)(?:tel|phone|call|fax|mobil|cell|card|visa|account|contact|mail|ssn|iban|address)[a-z]*[ :.#=]*$"
+_NATIONAL = r"^\([2-9][0-9]{2}\) ?[2-9][0-9]{2}[ .-][0-9]{4}$"
 _SPAN = "array<struct<start:int,end:int,found:string,before:string>>"
 
 
@@ -118,6 +121,12 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (o["end"] > span["start"]))
 
 
+def _is_telling(span: Column) -> Column:
+    """Whether a proposal is an address once its words are read as signs, or a phone number with its area code."""
+    signs = F.regexp_replace(F.regexp_replace(span["found"], r"(?i) ?[(\[]at[)\]] ?", "@"), r"(?i) ?[(\[]dot[)\]] ?", ".")
+    return signs.rlike(rf"^(?:{_EMAIL})$") | span["found"].rlike(_NATIONAL)
+
+
 def fit_selector(docs: DataFrame) -> BoostedTrees:
     """Fit the trees to all proposals in `docs`, counted by feature pattern (at most 512 of them)."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -126,7 +135,7 @@ def fit_selector(docs: DataFrame) -> BoostedTrees:
     )
     one = spans.where(F.size("all") > 0).select(
         F.explode(F.transform("all", lambda s: F.struct(
-            _overlaps(s, F.col("rules")).alias("hit"), *(c.alias(n) for n, c in _features(s).items())
+            (_overlaps(s, F.col("rules")) | _is_telling(s)).alias("hit"), *(c.alias(n) for n, c in _features(s).items())
         ))).alias("s")
     ).select("s.*")
     names = [c for c in one.columns if c != "hit"]
