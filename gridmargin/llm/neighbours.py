@@ -1,6 +1,7 @@
 """Exact nearest neighbours by cosine, as a join of matrix blocks.
 
-Vectors are packed into blocks. Each pair of a query block and a candidate block is one tile: the product
+Vectors are packed into blocks. A candidate block meets a few query blocks at a time, so a task holds little however
+many queries there are. Each pair of a query block and a candidate block is one tile: the product
 of their int8 codes gives every cosine with a bound on its quantisation error. Pairs that can still be
 among the nearest are computed again from the original numbers in double precision, and heaps keep the
 best of each query, first within tiles and then across them.
@@ -12,7 +13,6 @@ compared with those of the same length only. Ties go to the smaller id.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CANDIDATES, _QUERIES = 8192, 1024
+# Query blocks that meet a candidate block at once.
+_TOGETHER = 8
 _PACKED = "block long, dim int, ids binary, vectors binary"
 
 
@@ -91,23 +93,25 @@ def nearest_neighbours(
     usable = vectors.where(_usable(F.col(vector_col)) & F.col(id_col).isNotNull())
     named = usable.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
     candidates, count = _blocks(named.select("id", "vector"), _CANDIDATES)
-    queries, _ = _blocks(named.where("asks").select("id", "vector").dropDuplicates(["id"]), _QUERIES)
+    queries, asking = _blocks(named.where("asks").select("id", "vector").dropDuplicates(["id"]), _QUERIES)
+    shares = -(-asking // _TOGETHER)
+    share = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share")
     asked = queries.select(
-        "dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+        "dim", F.pmod("block", F.lit(shares)).cast("long").alias("share"), "ids", "vectors",
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("block"),
     )
 
-    def tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for t in batch.itertuples(index=False):
-                own = np.frombuffer(t.query_ids, np.int64)
-                best = nearest_in_tile(
-                    own, np.frombuffer(t.queries).reshape(-1, t.dim),
-                    np.frombuffer(t.ids, np.int64), np.frombuffer(t.vectors).reshape(-1, t.dim), k,
-                )
-                yield pd.DataFrame({
-                    "query_id": own, "away": [[p[0] for p in b] for b in best], "ids": [[p[1] for p in b] for b in best]
-                })
+    def tiles(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        own, best = [], []
+        for c in block.itertuples(index=False):
+            ids, vectors = np.frombuffer(c.ids, np.int64), np.frombuffer(c.vectors).reshape(-1, c.dim)
+            for q in asked.itertuples(index=False):
+                own.append(np.frombuffer(q.ids, np.int64))
+                best += nearest_in_tile(own[-1], np.frombuffer(q.vectors).reshape(-1, q.dim), ids, vectors, k)
+        return pd.DataFrame({
+            "query_id": np.concatenate([*own, np.zeros(0, np.int64)]),
+            "away": [[p[0] for p in b] for b in best], "ids": [[p[1] for p in b] for b in best],
+        })
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         heaps = [list(zip(a, i, strict=True)) for a, i in zip(rows["away"], rows["ids"], strict=True)]
@@ -117,6 +121,7 @@ def nearest_neighbours(
             id_col: np.array([i for _, i in best], np.int64), "score": [-a for a, _ in best],
         })
 
-    paired = candidates.join(asked, ["block", "dim"])
-    found = paired.mapInPandas(tiles, "query_id long, away array<double>, ids array<long>")
+    keys = ["block", "dim", "share"]
+    found = (candidates.select("*", share).groupBy(*keys).cogroup(asked.groupBy(*keys))
+             .applyInPandas(tiles, "query_id long, away array<double>, ids array<long>"))
     return found.groupBy("query_id").applyInPandas(merge, f"query_id long, rank int, `{id_col}` long, score double")

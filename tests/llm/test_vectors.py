@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from gridmargin.llm import neighbours
 from gridmargin.llm.neighbours import nearest_neighbours
 
 
@@ -28,3 +29,19 @@ def test_neighbours_match_direct_cosines(spark):
     assert [i for i, _ in found.pop(2000)] == [2001]
     assert not found
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_candidates_meet_few_queries_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_CANDIDATES", 50)
+    monkeypatch.setattr(neighbours, "_QUERIES", 5)
+    monkeypatch.setattr(neighbours, "_TOGETHER", 2)
+    vectors = np.random.default_rng(7).normal(size=(200, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    result = nearest_neighbours(table, F.col("vec_id") % 5 == 0, k=3)
+    assert "FlatMapCoGroupsInPandas" in result._jdf.queryExecution().executedPlan().toString()
+    found = {(r.query_id, r["rank"]): r.vec_id for r in result.collect()}
+    unit = vectors / np.sqrt((vectors**2).sum(axis=1))[:, None]
+    for q in range(0, 200, 5):
+        order = [i for i in np.argsort(-(unit @ unit[q])) if i != q][:3]
+        assert [found.pop((q, rank)) for rank in (1, 2, 3)] == order
+    assert not found
