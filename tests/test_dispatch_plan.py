@@ -1,6 +1,11 @@
 """Plant-days, the largest rows of the model, are ranked where they arise."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from gridmargin.operators import dispatch
+from gridmargin.plans import model
 from gridmargin.plans.model import Inputs
 
 
@@ -30,3 +35,20 @@ def test_full_stack_stays_where_its_plants_are(spark, small_dir):
     inp = Inputs(spark, small_dir)
     _, tail = dispatch.stack_parts(inp.priced((2,)), inp.blocks, (2,))
     assert not [line for line in _moves(tail) if "scenario" in line or "plant_id" in line]
+
+
+def test_more_pricing_methods_get_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(model, "PLANT_MONTHS_PER_TASK", 10)
+    inp = Inputs(spark, small_dir)
+    one, three = (inp.priced(methods).rdd.getNumPartitions() for methods in ((2,), (1, 2, 3)))
+    assert 3 * one <= three <= 3 * one + 2
+
+
+def test_plants_out_of_reach_of_every_load_leave_early(spark):
+    day = dt.date(2024, 5, 1)
+    plants = spark.createDataFrame([("A", 5, day, start, start + 10) for start in (0, 10, 20, 30, 40)],
+                                   "area string, month int, date date, start long, end long")
+    hours = spark.createDataFrame([("A", day, 1, 15), ("A", day, 2, 40)], "area string, date date, hour int, unmet long")
+    near = dispatch.with_day_hours(plants, hours, "hour", "unmet", before=F.col("start"), upto=F.col("end"))
+    assert sorted((r.start, len(r.hours)) for r in near.collect()) == [(10, 2), (20, 2), (30, 2)]
+    assert dispatch.with_day_hours(plants, hours, "hour", "unmet").count() == 5
