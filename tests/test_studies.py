@@ -234,3 +234,31 @@ def test_fuel_that_follows_the_load(spark):
     results = spark.createDataFrame([("A", 5, "ok", f) for f in ("GAS", "GAS", "OIL", "Non-fossil")], "area string, month int, status string, fuel string")
     found = {r.fuel: (r.n_hours, r.observed_share, r.modeled_share) for r in reports.marginal_response(generation, results, ("Coal", "Gas", "Oil")).collect()}
     assert found == {"GAS": (5, pytest.approx(0.75), pytest.approx(2 / 3)), "COAL": (5, pytest.approx(0.25), 0.0)}
+
+
+def test_a_name_is_tried_at_few_places(spark):
+    names = spark.createDataFrame([("riverside bend power partners",)], "name string")
+    near, listed = "riverside bent power partner", spark.createDataFrame([("riverside bent power partner",), ("riverside",)], "name string")
+    # 13 lengths of a listed name, each with up to 8 pieces that edits could move by 7 places either way.
+    assert receipt_names._places(names, 0.8).count() < 13 * 8 * 15 / 4
+    assert [r.listed_name for r in receipt_names.similar_names(names, listed, 0.8).collect()] == [near]
+
+
+def _most_rows(plan) -> int:
+    """The most rows that any step of a plan put out when it ran."""
+    inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}
+    step = inner.get(plan.getClass().getSimpleName())
+    parts = [getattr(plan, step)()] if step else [plan.children().apply(i) for i in range(plan.children().size())]
+    rows = plan.metrics().get("numOutputRows")
+    return max([rows.get().value() if rows.isDefined() else 0, *map(_most_rows, parts)])
+
+
+def test_plants_of_one_name_are_not_paired_with_each_other(spark):
+    # Made up: 3,000 plants of the receipts share a name that 3,000 listed plants spell otherwise.
+    asked = spark.range(3000).selectExpr("id plant_id", "'OAK HILL' plant_name")
+    listed = spark.range(1500, 4500).selectExpr("id plant_id", "'Oak Hill' plant_name")
+    got = receipt_names.match_names(asked, listed)
+    rows = got.collect()
+    assert len(rows) == 3000
+    assert all(r.n_plants == 3000 and r.matched_plant_id == max(r.plant_id, 1500) for r in rows)
+    assert _most_rows(got._jdf.queryExecution().executedPlan()) < 10_000
