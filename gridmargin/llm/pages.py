@@ -1,9 +1,10 @@
 """Main text of web pages, by differencing each page with pages at nearby URLs of its host.
 
 Elements that never hold content (menus, forms, scripts, adverts, comments and the like) are dropped by their tag,
-role, class or id. If a page has an article or main element, the rest of it is the text. Otherwise the page is
-compared with others of its directory, or else of its host: text lines are aligned by a longest common
-subsequence, and lines that both pages share come from the site's template and are deleted.
+role, class or id. The page is then compared with others of its directory and host: text lines are aligned by a
+longest common subsequence, and lines that both pages share come from the site's template and are deleted. Lines
+of an article or main element always stay, since pages may quote each other; the comparison decides on those around
+it, such as a headline above the element or a motto that all pages carry.
 
 Every directory and host has a few reference pages, chosen by a hash of their lines. So equal pages of a directory
 get equal texts, however the table is stored, and a host of any size is shared by many tasks.
@@ -209,16 +210,21 @@ def _hashes(lines: list[tuple[bool, str]]) -> bytes:
 
 
 def main_text(lines: list[tuple[bool, str]], others: Sequence[bytes]) -> str:
-    """Text of a page's lines: those of its article, or those left after deleting its template.
+    """Text of a page's lines after deleting its template, which is what the page shares with one of the others.
 
-    The template is what the page shares with one of the others. Copies of the page share its content as well, so
-    the one that shares least decides, and none that shares over three quarters of the text.
+    Copies of the page share its content as well, so the one that shares least decides, and none that shares over
+    three quarters of the text. Around an article, a line goes if any page shares it whose article is another one;
+    without such a page to compare with, the article alone is the text.
     """
-    if any(inside for inside, _ in lines):
-        return " ".join(text for inside, text in lines if inside)
     own = np.frombuffer(_hashes(lines), np.uint64).tolist()
     size = [len(text) for _, text in lines]
     found = [shared_lines(own, np.frombuffer(o, np.uint64).tolist()) for o in others]
+    article = {i for i, (inside, _) in enumerate(lines) if inside}
+    if article:
+        length = sum(size[i] for i in article)
+        unlike = [s for s in found if sum(size[i] for i in s & article) <= 0.75 * length]
+        template = set().union(*unlike) if unlike else set(range(len(lines)))
+        return " ".join(text for i, (_, text) in enumerate(lines) if i in article or i not in template)
     usable = [s for s in found if s and sum(size[i] for i in s) <= 0.75 * sum(size)]
     template = min(usable, key=lambda s: (sum(size[i] for i in s), sorted(s)), default=set())
     return " ".join(text for i, (_, text) in enumerate(lines) if i not in template)
@@ -249,25 +255,30 @@ def _references(parsed: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and main text of every row of `pages`, repeated rows and null ids included."""
 
-    @F.pandas_udf("text string, hashes binary, lines array<string>")
+    @F.pandas_udf("text string, hashes binary, lines array<string>, inside array<boolean>")
     def parse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for page in batch:
                 lines = text_lines(page)
-                inside = any(i for i, _ in lines)
-                rows.append((main_text(lines, ()) if inside else None, _hashes(lines), None if inside else [t for _, t in lines]))
-            yield pd.DataFrame(rows, columns=["text", "hashes", "lines"])
+                inside, texts = [i for i, _ in lines], [t for _, t in lines]
+                # Where the article is all that is left, no line is in doubt.
+                known = bool(lines) and all(inside)
+                rows.append((" ".join(texts), _hashes(lines), None, None) if known else (None, _hashes(lines), texts, inside))
+            yield pd.DataFrame(rows, columns=["text", "hashes", "lines", "inside"])
 
     @F.pandas_udf("string")
     def difference(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for texts, lines, near, far in batches:
+        for texts, lines, insides, near, far in batches:
             done = []
-            for text, own, folder, host in zip(texts, lines, near, far, strict=True):
+            for text, own, inside, folder, host in zip(texts, lines, insides, near, far, strict=True):
                 if own is not None:
-                    blocks = [(False, line) for line in own]
-                    text = main_text(blocks, [] if folder is None else [*folder])
-                    if folder is not None and len(text) == sum(map(len, own)) + max(len(own) - 1, 0):
+                    blocks = [*zip(inside, own, strict=True)]
+                    others = [] if folder is None else [*folder]
+                    if any(inside) and others:
+                        others += [*host]
+                    text = main_text(blocks, others)
+                    if others and not any(inside) and len(text) == sum(map(len, own)) + max(len(own) - 1, 0):
                         text = main_text(blocks, [*host])
                 done.append(text)
             yield pd.Series(done, dtype=object)
@@ -282,5 +293,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         parse(F.coalesce(F.col("html"), F.lit(""))).alias("page"),
     )
     known = _references(parsed)
-    text = difference("page.text", "page.lines", "near", "far").alias("text")
+    text = difference("page.text", "page.lines", "page.inside", "near", "far").alias("text")
     return parsed.join(known, ["host", "folder", "lane"], "left").select("page_id", "url", text)

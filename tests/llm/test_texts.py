@@ -165,6 +165,17 @@ def test_page_text_keeps_the_article_only(spark):
     ]
 
 
+def test_lines_around_an_article_are_compared_with_other_pages(spark):
+    site = ("<div>Site motto</div><h1>On {0}</h1><article><p>Story of {0}</p><p>A quoted line</p></article>"
+            "<p>Written near {0}</p><div>All rights reserved</div>")
+    topics = ["rivers", "lakes", "lakes", "hills", "woods", "moors", "coasts", "fields"]
+    rows = [(i, f"http://a.org/x/{i}", site.format(t)) for i, t in enumerate(topics)]
+    rows.append((len(rows), None, site.format("caves")))
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert [r.text for r in found.orderBy("page_id").collect()] == [
+        *[f"On {t} Story of {t} A quoted line Written near {t}" for t in topics], "Story of caves A quoted line"]
+
+
 @pytest.mark.parametrize(("page", "text"), [
     ("<article>Text<article class='comment-body'>Nice!</article> end</article>", "Text end"),
     ("<aside><article>Read this too</article></aside><article>Text</article>", "Text"),
