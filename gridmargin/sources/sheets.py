@@ -47,7 +47,8 @@ def plant_lines(lines: DataFrame, sheet: str, columns: dict[str, str]) -> DataFr
         return F.get("fields", F.array_position("names", F.lit(name)).cast("int") - 1)
 
     plant = F.trim(field(_ID))
-    return (split.join(headers, "file")
+    # There is one header a file, so the lines can stay where they are.
+    return (split.join(F.broadcast(headers), "file")
             .where((F.col("line_no") > F.col("header_no")) & plant.rlike("^[0-9]+$"))
             .select("file", "line_no", plant.try_cast("bigint").alias("plant_id"),
                     *[field(header).alias(name) for header, name in columns.items()]))

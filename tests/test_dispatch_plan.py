@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gridmargin.operators import dispatch
-from gridmargin.plans import model
+from gridmargin.plans import jobs, model
 from gridmargin.plans.model import Inputs
 
 
@@ -37,6 +37,14 @@ def test_full_stack_stays_where_its_plants_are(spark, small_dir):
     assert not [line for line in _moves(tail) if "scenario" in line or "plant_id" in line]
 
 
+def test_blocks_and_prices_are_summed_up_once(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    results = jobs.compute_results(spark, inp)
+    assert "min_by" not in _plan(results.select("status")) and "generation_by_fuel" not in _plan(results)
+    coal = inp.monthly_price.where("fuel_group = 'Coal' and year = 2024").collect()
+    assert coal and sorted(inp.stored_coal_price.collect()) == sorted(coal)
+
+
 def test_more_pricing_methods_get_more_tasks(spark, small_dir, monkeypatch):
     monkeypatch.setattr(model, "PLANT_MONTHS_PER_TASK", 10)
     inp = Inputs(spark, small_dir)
