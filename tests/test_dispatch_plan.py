@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from gridmargin.operators import dispatch
+from gridmargin.operators import costs, dispatch, receipts
 from gridmargin.plans import jobs, model
 from gridmargin.plans.model import Inputs
 
@@ -60,3 +60,40 @@ def test_plants_out_of_reach_of_every_load_leave_early(spark):
     near = dispatch.with_day_hours(plants, hours, "hour", "unmet", before=F.col("start"), upto=F.col("end"))
     assert sorted((r.start, len(r.hours)) for r in near.collect()) == [(10, 2), (20, 2), (30, 2)]
     assert dispatch.with_day_hours(plants, hours, "hour", "unmet").count() == 5
+
+
+def test_resent_output_is_not_moved_twice(spark, small_dir):
+    assert len(_moves(Inputs(spark, small_dir).blocks)) == 1
+
+
+def test_receipts_are_summed_up_before_they_meet_their_region(spark):
+    others = [(2, "B", 2024, 1, "Coal", 90.0), (1, "A", 2024, 2, "Coal", None), (1, "A", 2024, 1, None, 5.0)]
+    sold = spark.createDataFrame([(1, "A", 2024, 1, "Coal", cost) for cost in (2.0, 3.0, 7.0, None)] + others,
+                                 "plant_id long, plant_name string, year int, month int, fuel_group string, fuel_cost double")
+    listed = spark.createDataFrame([(1, "A", "RFC"), (1, "A", "RFC"), (2, "B", "SERC")], "plant_id long, plant_name string, nerc_region string")
+    prices = receipts.regional_month_prices(sold, listed, "RFC")
+    assert sorted(tuple(r) for r in prices.collect()) == [(2024, 1, "Coal", 4.0, 3), (2024, 2, "Coal", None, 0)]
+    plan = prices._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [plant_id" in plan[plan.index("Join"):]
+
+
+def test_only_hours_with_a_load_in_reach_are_ranked(spark, small_dir):
+    priced = Inputs(spark, small_dir).priced((2,)).where("false")
+    day = "'A' as area, date'2024-01-01' as date"
+    blocks = spark.sql(f"select {day}, explode(array(1, 2, 3)) as hour, 'WIND' as fuel, 50d as capacity_mw, 0d as marginal_cost")
+    loads = spark.sql(f"select 2 as scenario, {day}, 2 as hour, explode(array(10L, 20L)) as load_steps")
+    ranked = dispatch.stack_head(priced, blocks, (2,), loads=loads)
+    assert sorted((r.hour, r.load_steps, r.merit_rank) for r in ranked.collect()) == [(2, 10, 1), (2, 20, 1)]
+
+
+def test_plants_without_a_hub_keep_their_days(spark):
+    day = dt.date(2024, 2, 1)
+    plants = spark.createDataFrame([(1, "OH"), (2, "HI")], "plant_id long, state string").selectExpr(
+        "*", "'A' as ba_code", "'GAS' as fuel", "100d as capacity_mw", "10d as heat_rate", "'Combined cycle' as unit_group")
+    hubs = spark.createDataFrame([("OH", "H")], "state string, hub string")
+    prices = spark.createDataFrame([(day, "H", 2.0)], "date date, hub string, price double")
+    coal = spark.createDataFrame([], "year int, month int, fuel_group string, mean_cost double")
+    days = costs.priced_plant_days(plants, hubs, prices, prices.select("date", F.lit(4.0).alias("price")), coal, None, (2, 3))
+    assert days.count() == 2 * 2 * 366
+    got = {(r.plant_id, r.scenario): r.fuel_price for r in days.where(F.col("date") == day).collect()}
+    assert got == {(1, 2): 2.0, (1, 3): 4.0, (2, 2): None, (2, 3): 4.0}
