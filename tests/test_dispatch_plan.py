@@ -97,3 +97,11 @@ def test_plants_without_a_hub_keep_their_days(spark):
     assert days.count() == 2 * 2 * 366
     got = {(r.plant_id, r.scenario): r.fuel_price for r in days.where(F.col("date") == day).collect()}
     assert got == {(1, 2): 2.0, (1, 3): 4.0, (2, 2): None, (2, 3): 4.0}
+
+
+def test_days_meet_their_plants_as_rows(spark):
+    day = dt.date(2024, 5, 1)
+    plants = spark.createDataFrame([("A", 5, day), ("A", 5, dt.date(2024, 5, 2))], "area string, month int, date date")
+    hours = spark.createDataFrame([("A", day, 1, 15)], "area string, date date, hour int, unmet long")
+    found = dispatch.with_day_hours(plants, hours, "hour", "unmet")
+    assert [r.date for r in found.collect()] == [day] and "map_from_entries" not in _plan(found)
